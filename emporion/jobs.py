@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporion.context import prepare_session
-from emporion.plans import reports
+from emporion.plans import audit, cleaning, reports, staging_rules
 from emporion.plans.warehouse import Sources, Warehouse
+from emporion.sources import api
+from emporion.sources.landing import read_table
+from emporion.specs import COMMERCE
 
 
 def warehouse_of(spark: SparkSession, base: str) -> Warehouse:
@@ -119,3 +122,86 @@ def v_avg_shipping_time_by_route(spark: SparkSession, base: str) -> DataFrame:
 
 def v_avg_eta_vs_actual_diff(spark: SparkSession, base: str) -> DataFrame:
     return reports.v_avg_eta_vs_actual_diff(warehouse_of(spark, base))
+
+
+# Cleaning and fingerprints ------------------------------------------------
+
+def _landing(spark: SparkSession, base: str, name: str) -> DataFrame:
+    prepare_session(spark)
+    return read_table(spark, base, name)
+
+
+def clean_timestamps(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.timestamps_by_profile(_landing(spark, base, "shop_orders"))
+
+
+def clean_int(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.installments_as_int(_landing(spark, base, "payments"))
+
+
+def clean_float(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.payment_value_as_double(_landing(spark, base, "payments"))
+
+
+def clean_keys(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.stored_feedback_keys(_landing(spark, base, "feedback"))
+
+
+def hash_content(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.feedback_content_hash(_landing(spark, base, "feedback"))
+
+
+def hash_key_salted(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.order_line_key_hashes(_landing(spark, base, "order_lines"))
+
+
+def hash_key_stable(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.session_hashes(_landing(spark, base, "web_sessions"))
+
+
+def conform_schema(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.conform_products(_landing(spark, base, "products"))
+
+
+# Delivery audits ----------------------------------------------------------
+
+def _commerce_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return {s.landing: _landing(spark, base, s.landing) for s in COMMERCE}
+
+
+def check_constraints(spark: SparkSession, base: str) -> DataFrame:
+    return audit.constraint_violations(_commerce_tables(spark, base), list(COMMERCE))
+
+
+def skip_processed_files(spark: SparkSession, base: str) -> DataFrame:
+    return audit.processed_files(_commerce_tables(spark, base), list(COMMERCE))
+
+
+def load_counts(spark: SparkSession, base: str) -> DataFrame:
+    return audit.load_counts(_commerce_tables(spark, base), list(COMMERCE))
+
+
+# Staged-load rules at a landing cutoff ------------------------------------
+
+def split_new_duplicate(spark: SparkSession, base: str) -> DataFrame:
+    return staging_rules.session_dispositions(_landing(spark, base, "web_sessions"))
+
+
+def dedup_in_batch(spark: SparkSession, base: str) -> DataFrame:
+    return staging_rules.session_repeats_in_delivery(_landing(spark, base, "web_sessions"))
+
+
+def promote_not_exists(spark: SparkSession, base: str) -> DataFrame:
+    return staging_rules.promoted_orders(_landing(spark, base, "shop_orders"))
+
+
+def promote_insert_ignore(spark: SparkSession, base: str) -> DataFrame:
+    return staging_rules.promoted_order_lines(_landing(spark, base, "order_lines"))
+
+
+def archive_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    return staging_rules.archived_order_lines(_landing(spark, base, "order_lines"))
+
+
+def parse_api_bodies(spark: SparkSession, base: str) -> DataFrame:
+    return api.body_summary(_landing(spark, base, "api_responses"))
