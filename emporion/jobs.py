@@ -11,12 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporion.context import prepare_session
-from emporion.plans import audit, cleaning, reports, staging_rules
+import os
+
+from emporion.context import prepare_session, run_folder
+from emporion.plans import api_direct, audit, cleaning, loads, refresh, reports, staging_rules
 from emporion.plans.warehouse import Sources, Warehouse
 from emporion.sources import api
 from emporion.sources.landing import read_table
-from emporion.specs import COMMERCE
+from emporion.sources.store import TableStore
+from emporion.specs import COMMERCE, FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, USERS
+
+# Spark SQL texts, one per warehouse table, used by the SQL-driven refresh.
+WAREHOUSE_TEXTS = os.path.join(os.path.dirname(os.path.abspath(__file__)), "plans", "warehouse_texts")
 
 
 def warehouse_of(spark: SparkSession, base: str) -> Warehouse:
@@ -205,3 +211,89 @@ def archive_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_api_bodies(spark: SparkSession, base: str) -> DataFrame:
     return api.body_summary(_landing(spark, base, "api_responses"))
+
+
+# Loads --------------------------------------------------------------------
+
+def _store(spark: SparkSession, job: str) -> TableStore:
+    prepare_session(spark)
+    return TableStore(spark, run_folder(spark, job))
+
+
+def _file_load(spark: SparkSession, base: str, spec) -> DataFrame:
+    store = _store(spark, f"load_{spec.name}_files")
+    return loads.load_files(read_table(spark, base, spec.landing), spec, store).final
+
+
+def load_order_files(spark: SparkSession, base: str) -> DataFrame:
+    return _file_load(spark, base, ORDERS)
+
+
+def load_order_item_files(spark: SparkSession, base: str) -> DataFrame:
+    return _file_load(spark, base, ORDER_ITEMS)
+
+
+def load_payment_files(spark: SparkSession, base: str) -> DataFrame:
+    return _file_load(spark, base, PAYMENTS)
+
+
+def load_product_files(spark: SparkSession, base: str) -> DataFrame:
+    return _file_load(spark, base, PRODUCTS)
+
+
+def load_seller_files(spark: SparkSession, base: str) -> DataFrame:
+    return _file_load(spark, base, SELLERS)
+
+
+def load_user_files(spark: SparkSession, base: str) -> DataFrame:
+    return _file_load(spark, base, USERS)
+
+
+def load_feedback_files(spark: SparkSession, base: str) -> DataFrame:
+    return _file_load(spark, base, FEEDBACK)
+
+
+def load_sessions(spark: SparkSession, base: str) -> DataFrame:
+    store = _store(spark, "load_sessions")
+    return loads.load_sessions(read_table(spark, base, "web_sessions"), store).final
+
+
+def load_api_direct(spark: SparkSession, base: str) -> DataFrame:
+    store = _store(spark, "load_api_direct")
+    return api_direct.load_direct(spark, read_table(spark, base, "api_responses"), store)
+
+
+def load_api_staged_orders(spark: SparkSession, base: str) -> DataFrame:
+    store = _store(spark, "load_api_staged_orders")
+    records = api.records_of(read_table(spark, base, "api_responses"), ORDERS)
+    return loads.staged_api_load(records, ORDERS, "us", "order_id", store).final
+
+
+def load_api_staged_feedback(spark: SparkSession, base: str) -> DataFrame:
+    store = _store(spark, "load_api_staged_feedback")
+    records = api.records_of(read_table(spark, base, "api_responses"), FEEDBACK)
+    return loads.staged_api_load(records, FEEDBACK, "iso_us_trim", "feedback_id", store).final
+
+
+# Refreshes ----------------------------------------------------------------
+
+def warehouse_refresh(spark: SparkSession, base: str) -> DataFrame:
+    store = _store(spark, "warehouse_refresh")
+    return refresh.warehouse_refresh(Sources.read(spark, base), store)
+
+
+def warehouse_from_sql(spark: SparkSession, base: str) -> DataFrame:
+    """The SQL-driven refresh with the package's own table texts."""
+    store = _store(spark, "warehouse_from_sql")
+    return refresh.warehouse_from_sql(spark, Sources.read(spark, base), WAREHOUSE_TEXTS, store)
+
+
+def publish_report_views(spark: SparkSession, base: str) -> DataFrame:
+    store = _store(spark, "publish_report_views")
+    refresh.warehouse_refresh(Sources.read(spark, base), store)
+    return reports.publish_views(refresh.read_warehouse(store))
+
+
+def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
+    store = _store(spark, "nightly_refresh")
+    return refresh.nightly_refresh(spark, Sources.read(spark, base), store)

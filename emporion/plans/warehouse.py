@@ -264,5 +264,9 @@ class Warehouse:
         wh = cls(makers)
         return wh
 
+    def share(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (for example a written copy) as table ``name`` from now on."""
+        self._built[name] = df
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLES}
