@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 import os
 
 from emporion.context import prepare_session, run_folder
-from emporion.plans import api_direct, audit, cleaning, loads, refresh, reports, staging_rules
+from emporion.plans import api_direct, audit, cleaning, loads, profile, refresh, reports, sessions, staging_rules
 from emporion.plans.warehouse import Sources, Warehouse
 from emporion.sources import api
 from emporion.sources.landing import read_table
@@ -297,3 +297,74 @@ def publish_report_views(spark: SparkSession, base: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
     store = _store(spark, "nightly_refresh")
     return refresh.nightly_refresh(spark, Sources.read(spark, base), store)
+
+
+# Session profiles ---------------------------------------------------------
+
+def _sessions(spark: SparkSession, base: str) -> DataFrame:
+    prepare_session(spark)
+    return sessions.distinct_sessions(sessions.read_sessions(spark, base)).select(*sessions.SESSION_COLUMNS)
+
+
+def profile_overview(spark: SparkSession, base: str) -> DataFrame:
+    return profile.overview(_sessions(spark, base))
+
+
+def profile_nulls(spark: SparkSession, base: str) -> DataFrame:
+    return profile.nulls(_sessions(spark, base))
+
+
+def profile_describe(spark: SparkSession, base: str) -> DataFrame:
+    return profile.describe(_sessions(spark, base))
+
+
+def profile_column_roles(spark: SparkSession, base: str) -> DataFrame:
+    return profile.column_roles(sessions.typed_sessions(sessions.read_sessions(spark, base)))
+
+
+def profile_class_balance(spark: SparkSession, base: str) -> DataFrame:
+    return profile.class_balance(_sessions(spark, base))
+
+
+def profile_value_counts(spark: SparkSession, base: str) -> DataFrame:
+    return profile.value_counts(_sessions(spark, base))
+
+
+def profile_by_class(spark: SparkSession, base: str) -> DataFrame:
+    return profile.by_class(_sessions(spark, base))
+
+
+def profile_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return profile.histogram(_sessions(spark, base))
+
+
+def profile_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return profile.pairs(_sessions(spark, base))
+
+
+def profile_correlation(spark: SparkSession, base: str) -> DataFrame:
+    return profile.correlation(_sessions(spark, base))
+
+
+def drop_collinear(spark: SparkSession, base: str) -> DataFrame:
+    return profile.drop_collinear(_sessions(spark, base))
+
+
+def profile_box(spark: SparkSession, base: str) -> DataFrame:
+    return profile.box(_sessions(spark, base))
+
+
+def profile_outliers(spark: SparkSession, base: str) -> DataFrame:
+    return profile.outliers(_sessions(spark, base))
+
+
+def profile_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    return profile.approx_quartiles(_sessions(spark, base))
+
+
+def session_profile_report(spark: SparkSession, base: str) -> DataFrame:
+    """Write the nine profile tables of one session snapshot; name and rows each."""
+    store = _store(spark, "session_profile_report")
+    snapshot = store.write(_sessions(spark, base), "sessions_snapshot")
+    counts = [(name, store.write(make(snapshot), name).count()) for name, make in profile.REPORT.items()]
+    return spark.createDataFrame(counts, "name string, rows bigint")
