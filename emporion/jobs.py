@@ -9,17 +9,19 @@ in a fresh folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import os
 
-from emporion.context import prepare_session, run_folder
-from emporion.plans import api_direct, audit, cleaning, loads, profile, refresh, reports, sessions, staging_rules
+from emporion.context import prepare_session, run_folder, shared_root
+from emporion.plans import api_direct, audit, cleaning, intent, loads, profile, refresh, reports, sessions, staging_rules
 from emporion.plans.warehouse import Sources, Warehouse
 from emporion.sources import api
 from emporion.sources.landing import read_table
 from emporion.sources.store import TableStore
-from emporion.specs import COMMERCE, FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, USERS
+from emporion.specs import LANDING_COLUMNS, COMMERCE, FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, USERS
 
 # Spark SQL texts, one per warehouse table, used by the SQL-driven refresh.
 WAREHOUSE_TEXTS = os.path.join(os.path.dirname(os.path.abspath(__file__)), "plans", "warehouse_texts")
@@ -368,3 +370,99 @@ def session_profile_report(spark: SparkSession, base: str) -> DataFrame:
     snapshot = store.write(_sessions(spark, base), "sessions_snapshot")
     counts = [(name, store.write(make(snapshot), name).count()) for name, make in profile.REPORT.items()]
     return spark.createDataFrame(counts, "name string, rows bigint")
+
+
+# Purchase-intent models ---------------------------------------------------
+
+def _prepared(spark: SparkSession, base: str) -> intent.Prepared:
+    prepare_session(spark)
+    shared_root(spark)
+    return intent.prepare(sessions.read_sessions(spark, base))
+
+
+def ml_stratified_split(spark: SparkSession, base: str) -> DataFrame:
+    prepare_session(spark)
+    shared_root(spark)
+    split = intent.stratified_split(intent.labelled_sessions(sessions.read_sessions(spark, base)))
+    return split.select(*LANDING_COLUMNS, "y", "split")
+
+
+def ml_label_encode(spark: SparkSession, base: str) -> DataFrame:
+    raw = _landing(spark, base, "web_sessions")
+    return raw.select(*LANDING_COLUMNS, F.col("Revenue").alias("revenue"), sessions.label_of(F.col("Revenue")).alias("y"))
+
+
+def ml_standard_scale(spark: SparkSession, base: str) -> DataFrame:
+    prepare_session(spark)
+    shared_root(spark)
+    return intent.standard_scaled(sessions.read_sessions(spark, base))
+
+
+def ml_one_hot(spark: SparkSession, base: str) -> DataFrame:
+    return intent.one_hot_positions(_prepared(spark, base))
+
+
+def ml_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
+    return intent.feature_vectors(_prepared(spark, base))
+
+
+def ml_logistic(spark: SparkSession, base: str) -> DataFrame:
+    return intent.fit_predict(_prepared(spark, base), "logistic_regression")
+
+
+def ml_svm(spark: SparkSession, base: str) -> DataFrame:
+    return intent.fit_predict(_prepared(spark, base), "rbf_svm")
+
+
+def ml_decision_tree(spark: SparkSession, base: str) -> DataFrame:
+    return intent.fit_predict(_prepared(spark, base), "decision_tree")
+
+
+def ml_random_forest(spark: SparkSession, base: str) -> DataFrame:
+    return intent.fit_predict(_prepared(spark, base), "random_forest")
+
+
+def ml_gradient_boosting(spark: SparkSession, base: str) -> DataFrame:
+    return intent.fit_predict(_prepared(spark, base), "gradient_boosting")
+
+
+def ml_mlp(spark: SparkSession, base: str) -> DataFrame:
+    return intent.fit_predict(_prepared(spark, base), "neural_network")
+
+
+def ml_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return intent.classification_report(intent.fit_predict(_prepared(spark, base), "gradient_boosting"))
+
+
+def ml_model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    return intent.compare_models(_prepared(spark, base))
+
+
+def ml_smote(spark: SparkSession, base: str) -> DataFrame:
+    return intent.smote(_prepared(spark, base))
+
+
+def ml_feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    return intent.feature_importance(_prepared(spark, base))
+
+
+def _stored_model(spark: SparkSession, base: str, job: str) -> tuple[intent.Prepared, str]:
+    prepared = _prepared(spark, base)
+    path = f"{run_folder(spark, job)}/purchase_intent_model"
+    intent.fit_scoring_model(prepared).write().overwrite().save(path)
+    return prepared, path
+
+
+def ml_model_store(spark: SparkSession, base: str) -> DataFrame:
+    """Save the fitted preparation and model to one path, reload it, score the test part."""
+    prepared, path = _stored_model(spark, base, "ml_model_store")
+    reloaded = PipelineModel.load(path)
+    test = prepared.data.filter(F.col("split") == "test").select(*LANDING_COLUMNS, "y", *sessions.SESSION_COLUMNS)
+    return intent._predictions(reloaded.transform(test))
+
+
+def ml_score(spark: SparkSession, base: str) -> DataFrame:
+    """Score every prediction request with the stored model, loaded once."""
+    _, path = _stored_model(spark, base, "ml_score")
+    model = PipelineModel.load(path)
+    return intent.score_requests(model, read_table(spark, base, "score_requests"))
