@@ -55,3 +55,29 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable on executors (as ``--py-files`` would).
+
+    Needed by code Spark runs in Python workers by reference, such as Python
+    data sources. The zip is written once per session into the shared root.
+    """
+    import shutil
+
+    package_dir = os.path.abspath(package_dir or os.path.dirname(os.path.abspath(__file__)))
+    key = (id(spark.sparkContext), package_dir)
+    if key in _SHIPPED:
+        return
+    target = local_path(shared_root(spark))
+    if target is None:
+        return
+    name = os.path.basename(package_dir)
+    folder = os.path.join(target, "emporion", "py_files", uuid.uuid4().hex)
+    os.makedirs(folder, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(folder, name), "zip", os.path.dirname(package_dir), name)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LANDING_ORDER = [F.col("landed_at"), F.col("line_no"), F.col("file_name")]
+LANDING_ORDER = ["landed_at", "line_no", "file_name"]
 
 
 def mark_first_in_delivery(df: DataFrame, hash_col: str) -> DataFrame:
