@@ -195,10 +195,12 @@ def rbf_svm(prepared: Prepared, c: float = 0.025, count: int = 300, seed: int =
     def lift(df: DataFrame) -> DataFrame:
         return df.withColumn("rff", array_to_vector(fourier(vector_to_array("features"))))
 
-    n = train.count()
-    svm = LinearSVC(featuresCol="rff", labelCol="y", regParam=1.0 / (c * n), maxIter=100).fit(lift(train))
+    # The lifted training rows are reused by every solver pass: materialise them once.
+    lifted = lift(train).select("y", "rff").checkpoint()
+    n = lifted.count()
+    svm = LinearSVC(featuresCol="rff", labelCol="y", regParam=1.0 / (c * n), maxIter=100).fit(lifted)
     margin = vector_to_array("rawPrediction")[1]
-    calib_in = svm.transform(lift(train)).select("y", array_to_vector(F.array(margin)).alias("margin"))
+    calib_in = svm.transform(lifted).select("y", array_to_vector(F.array(margin)).alias("margin")).checkpoint()
     platt = LogisticRegression(featuresCol="margin", labelCol="y", regParam=0.0).fit(calib_in)
     scored = svm.transform(lift(prepared.test)).withColumn("margin", array_to_vector(F.array(margin)))
     calibrated = platt.setPredictionCol("calibrated").setProbabilityCol("platt").setRawPredictionCol("raw2").transform(scored)
