@@ -127,3 +127,18 @@ SELECT {ratio2_sql(f"sum({hours('estimatedtimedelivery', 'delivereddate')})", 'c
        CAST(sum(CASE WHEN delivereddate > estimatedtimedelivery THEN 1 ELSE 0 END) AS BIGINT) AS late_orders,
        CAST(count(*) AS BIGINT) AS total_with_eta_and_actual
 FROM dim_orders WHERE delivereddate IS NOT NULL AND estimatedtimedelivery IS NOT NULL""")
+
+# Row counts of the fifteen published report views.
+REPORT_VIEW_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS view_name, CAST(count(*) AS BIGINT) AS rows FROM ({sql})"
+    for name, sql in [
+        ("v_kpis", KPIS_SQL), ("v_orders_by_month", ORDERS_BY_MONTH_SQL), ("v_orders_by_season", ORDERS_BY_SEASON_SQL),
+        ("v_orders_by_hour", ORDERS_BY_HOUR_SQL), ("v_payment_preferences", PAYMENT_PREFERENCES_SQL),
+        ("v_avg_installments", AVG_INSTALLMENTS_SQL), ("v_avg_installments_by_type", AVG_INSTALLMENTS_BY_TYPE_SQL),
+        ("v_purchases_by_state", PURCHASES_BY_STATE_SQL), ("v_routes_traffic", ROUTES_TRAFFIC_SQL),
+        ("v_routes_delay", ROUTES_DELAY_SQL), ("v_late_orders", LATE_ORDERS_SQL),
+        ("v_delay_feedback_corr", DELAY_FEEDBACK_CORR_SQL),
+        ("v_avg_shipping_time_by_state", AVG_SHIPPING_TIME_BY_STATE_SQL),
+        ("v_avg_shipping_time_by_route", AVG_SHIPPING_TIME_BY_ROUTE_SQL),
+        ("v_avg_eta_vs_actual_diff", AVG_ETA_VS_ACTUAL_DIFF_SQL),
+    ])

@@ -173,3 +173,9 @@ DIM_TIME_SQL = warehouse_select("SELECT * FROM dim_time")
 PAYMENT_MAPPING_SQL = warehouse_select("SELECT * FROM payment_mapping")
 DIM_PAYMENTS_SQL = warehouse_select("SELECT * FROM dim_payments")
 FACT_SALES_SQL = warehouse_select("SELECT * FROM fact_sales")
+
+# Row counts of the eight warehouse tables after a refresh.
+WAREHOUSE_ROW_COUNTS_SQL = warehouse_select("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}"
+    for t in ("dim_users", "dim_sellers", "dim_products", "dim_orders", "dim_feedback", "dim_time",
+              "dim_payments", "fact_sales")))
