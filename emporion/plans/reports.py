@@ -26,7 +26,7 @@ REVENUE_TYPE = "decimal(20,2)"
 
 def _order_revenue(wh: Warehouse) -> DataFrame:
     """Fact reduced to one row per order with its summed payment value."""
-    return wh.fact_sales.groupBy("orderid").agg(F.sum("paymentvalue").alias("revenue"))
+    return wh.sales.groupBy("orderid").agg(F.sum("paymentvalue").alias("revenue"))
 
 
 def _dated_order_revenue(wh: Warehouse) -> DataFrame:
@@ -37,13 +37,11 @@ def _dated_order_revenue(wh: Warehouse) -> DataFrame:
 
 def v_kpis(wh: Warehouse) -> DataFrame:
     """Orders, revenue, mean installments and joined payment rows over all sales."""
-    p = wh.dim_payments.withColumnRenamed("paymentid", "p_paymentid")
-    joined = wh.fact_sales.join(p, F.col("paymentid") == F.col("p_paymentid"), "left")
-    return joined.agg(
+    return wh.sales.agg(
         F.count_distinct("orderid").alias("total_orders"),
         F.sum("paymentvalue").cast(REVENUE_TYPE).alias("total_revenue"),
         round_ratio(F.sum("paymentinstallments"), F.count("paymentinstallments")).alias("avg_installments"),
-        F.count("p_paymentid").alias("total_payments"),
+        F.count_if("has_payment").alias("total_payments"),
     )
 
 
@@ -78,21 +76,20 @@ def v_orders_by_hour(wh: Warehouse) -> DataFrame:
 
 def v_payment_preferences(wh: Warehouse) -> DataFrame:
     """Fact rows per type of the order's first payment, most first."""
-    per_payment = wh.fact_sales.groupBy("paymentid").agg(F.count(F.lit(1)).alias("rows"))
-    return (per_payment.join(wh.dim_payments, "paymentid")
-            .groupBy("paymenttype").agg(F.sum("rows").alias("payments"))
+    return (wh.sales.filter("has_payment")
+            .groupBy("paymenttype").agg(F.count(F.lit(1)).alias("payments"))
             .orderBy(F.col("payments").desc(), "paymenttype"))
 
 
 def v_avg_installments(wh: Warehouse) -> DataFrame:
     """Mean installments over all payments (not only first payments)."""
-    return wh.dim_payments.agg(
+    return wh.all_payments.agg(
         round_ratio(F.sum("paymentinstallments"), F.count("paymentinstallments")).alias("avg_installments"))
 
 
 def v_avg_installments_by_type(wh: Warehouse) -> DataFrame:
     """Mean installments per payment type, highest first."""
-    return (wh.dim_payments.groupBy("paymenttype")
+    return (wh.all_payments.groupBy("paymenttype")
             .agg(F.sum("paymentinstallments").alias("s"), F.count("paymentinstallments").alias("n"))
             .filter(F.col("n") > 0)
             .select("paymenttype", round_ratio(F.col("s"), F.col("n")).alias("avg_installments"))
@@ -101,7 +98,7 @@ def v_avg_installments_by_type(wh: Warehouse) -> DataFrame:
 
 def v_purchases_by_state(wh: Warehouse) -> DataFrame:
     """Orders and revenue per customer state, most orders first."""
-    per_order = wh.fact_sales.groupBy("userid", "orderid").agg(F.sum("paymentvalue").alias("revenue"))
+    per_order = wh.sales.groupBy("userid", "orderid").agg(F.sum("paymentvalue").alias("revenue"))
     return (per_order.join(wh.dim_users.select("userid", "userstate"), "userid")
             .groupBy(F.col("userstate").alias("state"))
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast(REVENUE_TYPE).alias("revenue"))
@@ -110,7 +107,7 @@ def v_purchases_by_state(wh: Warehouse) -> DataFrame:
 
 def _order_routes(wh: Warehouse) -> DataFrame:
     """(orderid, userid, sellerid) with its item count: one row per order and seller."""
-    return wh.fact_sales.groupBy("orderid", "userid", "sellerid").agg(F.count(F.lit(1)).alias("items"))
+    return wh.sales.groupBy("orderid", "userid", "sellerid").agg(F.count(F.lit(1)).alias("items"))
 
 
 def _with_states(df: DataFrame, wh: Warehouse) -> DataFrame:
@@ -186,7 +183,7 @@ def v_avg_shipping_time_by_state(wh: Warehouse) -> DataFrame:
     """Mean days from order to delivery over fact rows per customer state."""
     dated = wh.dim_orders.filter(F.col("orderdate").isNotNull() & F.col("delivereddate").isNotNull()).select(
         "orderid", whole_hours("orderdate", "delivereddate").alias("hours"))
-    per_order = wh.fact_sales.groupBy("orderid", "userid").agg(F.count(F.lit(1)).alias("items"))
+    per_order = wh.sales.groupBy("orderid", "userid").agg(F.count(F.lit(1)).alias("items"))
     return (per_order.join(dated, "orderid")
             .join(wh.dim_users.select("userid", F.col("userstate").alias("dest_state")), "userid")
             .groupBy("dest_state").agg(
@@ -237,7 +234,7 @@ def publish_views(wh: Warehouse) -> DataFrame:
 
     Returns one row per view with its row count.
     """
-    spark = wh.fact_sales.sparkSession
+    spark = wh.dim_orders.sparkSession
     counts = []
     for name, report in REPORTS.items():
         report(wh).createOrReplaceTempView(name)

@@ -156,25 +156,31 @@ def dim_time(orders_dim: DataFrame) -> DataFrame:
     )
 
 
-def payment_mapping(payments: DataFrame) -> DataFrame:
-    """Current payments numbered gap-free from 1 by order id, then sequence.
+def current_payments(payments: DataFrame) -> DataFrame:
+    """Current payments typed, keyed by order id and parsed sequence (no surrogate id).
 
-    The payment surrogate key shared by ``dim_payments`` and ``fact_sales``.
-    Rows whose sequence does not parse are dropped; '_' in the type becomes
-    a space. The numbering is checkpointed, so reuse the returned frame.
+    Rows whose sequence does not parse are dropped; '_' in the type becomes a space.
     """
     cur = current_rows(payments, {
         "orderid": normalized_key("order_id"),
         "paymentsequential": parse_int("payment_sequential"),
     })
-    typed = cur.select(
+    return cur.select(
         "orderid",
         "paymentsequential",
         F.replace(F.col("payment_type"), F.lit("_"), F.lit(" ")).alias("paymenttype"),
         parse_int("payment_installments").alias("paymentinstallments"),
         parse_double("payment_value").alias("paymentvalue"),
     )
-    numbered = number_rows(typed, [F.col("orderid"), F.col("paymentsequential")], "paymentid")
+
+
+def payment_mapping(payments: DataFrame) -> DataFrame:
+    """Current payments numbered gap-free from 1 by order id, then sequence.
+
+    The payment surrogate key shared by ``dim_payments`` and ``fact_sales``.
+    The numbering is checkpointed, so reuse the returned frame.
+    """
+    numbered = number_rows(current_payments(payments), [F.col("orderid"), F.col("paymentsequential")], "paymentid")
     return numbered.select(
         "paymentid", "orderid", "paymentsequential", "paymenttype", "paymentinstallments", "paymentvalue",
     )
@@ -185,36 +191,64 @@ def dim_payments(mapping: DataFrame) -> DataFrame:
     return mapping.select("paymentid", "paymentsequential", "paymenttype", "paymentinstallments")
 
 
+def _sold_items(order_items: DataFrame, orders_cur: DataFrame, first_payment: DataFrame) -> DataFrame:
+    """Current items joined to their order and (left) to the order's first payment."""
+    items = current_rows(order_items, {
+        "orderid": normalized_key("order_id"),
+        "orderitemid": parse_int("order_item_id"),
+    })
+    orders = orders_cur.select("orderid", "userid", "orderdate")
+    return (
+        items.join(orders, "orderid", "inner")
+        .join(first_payment, "orderid", "left")
+        .withColumns({
+            "productid": normalized_key("product_id"),
+            "sellerid": normalized_key("seller_id"),
+            "timekey": F.date_format("orderdate", "yyyyMMdd").cast("int"),
+            "price": parse_money("price"),
+            "shippingcost": parse_money("shipping_cost"),
+        })
+    )
+
+
+FACT_COLUMNS = ["orderid", "orderitemid", "productid", "userid", "sellerid", "paymentid", "timekey",
+                "price", "shippingcost", "paymentvalue"]
+
+
 def fact_sales(order_items: DataFrame, orders_cur: DataFrame, mapping: DataFrame) -> DataFrame:
     """One row per current order item whose order exists.
 
     Carries the order's sequence-1 payment (id and value, NULL when absent),
     the order date's ``yyyyMMdd`` key and money as decimal(10,2).
     """
-    items = current_rows(order_items, {
-        "orderid": normalized_key("order_id"),
-        "orderitemid": parse_int("order_item_id"),
-    })
     first_payment = mapping.filter(F.col("paymentsequential") == 1).select(
         "orderid", "paymentid", F.col("paymentvalue").try_cast("decimal(10,2)").alias("paymentvalue"),
     )
-    orders = orders_cur.select("orderid", "userid", "orderdate")
-    return (
-        items.join(orders, "orderid", "inner")
-        .join(first_payment, "orderid", "left")
-        .select(
-            "orderid",
-            "orderitemid",
-            normalized_key("product_id").alias("productid"),
-            "userid",
-            normalized_key("seller_id").alias("sellerid"),
-            "paymentid",
-            F.date_format("orderdate", "yyyyMMdd").cast("int").alias("timekey"),
-            parse_money("price").alias("price"),
-            parse_money("shipping_cost").alias("shippingcost"),
-            "paymentvalue",
-        )
+    return _sold_items(order_items, orders_cur, first_payment).select(*FACT_COLUMNS)
+
+
+def sales(order_items: DataFrame, orders_cur: DataFrame, payments_cur: DataFrame) -> DataFrame:
+    """The fact's rows for reporting, without the payment surrogate key.
+
+    Same rows and values as ``fact_sales`` plus the first payment's type and
+    installments and a ``has_payment`` flag. Reports read this instead of
+    joining the fact to the payment dimension, so they need no numbering job.
+    """
+    first_payment = payments_cur.filter(F.col("paymentsequential") == 1).select(
+        "orderid",
+        F.col("paymentvalue").try_cast("decimal(10,2)").alias("paymentvalue"),
+        "paymenttype", "paymentinstallments", F.lit(True).alias("has_payment"),
     )
+    rows = _sold_items(order_items, orders_cur, first_payment)
+    return rows.select(*[c for c in FACT_COLUMNS if c != "paymentid"], "paymenttype", "paymentinstallments",
+                       F.coalesce("has_payment", F.lit(False)).alias("has_payment"))
+
+
+def sales_of(fact: DataFrame, payments_dim: DataFrame) -> DataFrame:
+    """``sales`` rebuilt from written fact and payment tables."""
+    p = payments_dim.select(F.col("paymentid").alias("_pid"), "paymenttype", "paymentinstallments")
+    return (fact.join(p, F.col("paymentid") == F.col("_pid"), "left")
+            .withColumn("has_payment", F.col("_pid").isNotNull()).drop("_pid", "paymentid"))
 
 
 class Warehouse:
@@ -240,7 +274,10 @@ class Warehouse:
 
     @classmethod
     def of(cls, tables: dict[str, DataFrame]) -> "Warehouse":
-        return cls({name: (lambda df=df: df) for name, df in tables.items()})
+        makers = {name: (lambda df=df: df) for name, df in tables.items()}
+        makers["sales"] = lambda: sales_of(tables["fact_sales"], tables["dim_payments"])
+        makers["all_payments"] = lambda: tables["dim_payments"]
+        return cls(makers)
 
     @classmethod
     def plan(cls, src: Sources) -> "Warehouse":
@@ -251,7 +288,11 @@ class Warehouse:
 
         makers = {
             "current_orders": lambda: current_orders(src.orders),
-            "payment_mapping": lambda: payment_mapping(src.payments),
+            "all_payments": lambda: current_payments(src.payments),
+            "payment_mapping": lambda: number_rows(
+                wh.all_payments, [F.col("orderid"), F.col("paymentsequential")], "paymentid").select(
+                "paymentid", "orderid", "paymentsequential", "paymenttype", "paymentinstallments", "paymentvalue"),
+            "sales": lambda: sales(src.order_items, orders_cur(), wh.all_payments),
             "dim_users": lambda: dim_users(src.users),
             "dim_sellers": lambda: dim_sellers(src.sellers),
             "dim_products": lambda: dim_products(src.products),
