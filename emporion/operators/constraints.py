@@ -43,10 +43,3 @@ def violations(raw: DataFrame, spec: EntitySpec) -> DataFrame:
 
     return (null_key.unionByName(duplicate_key).unionByName(too_long)
             .select(F.lit(spec.landing).alias("table_name"), *VIOLATION_COLUMNS[1:]))
-
-
-def unique_key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Key values that are NULL or occur more than once."""
-    null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    dup = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
-    return dup.unionByName(df.filter(null).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")))

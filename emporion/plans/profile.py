@@ -158,26 +158,30 @@ def pairs(sessions: DataFrame) -> DataFrame:
 def correlation(sessions: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson matrix over pairwise non-null rows, rounded half up to 3 places.
 
-    NULL on fewer than 2 rows or a zero variance. One aggregate computes the
-    co-moments of all pairs with Spark's numerically stable merging.
+    NULL on fewer than 2 rows or a zero variance. Each row is expanded into
+    one (x, y) entry per column pair where both values exist, and one grouped
+    aggregate computes the co-moments with Spark's numerically stable merging
+    (combined map-side, so the shuffle carries one partial row per pair).
     """
     cols = columns or NUMERIC
-    aggs = []
     pairs_ = [(x, y) for i, x in enumerate(cols) for y in cols[i:]]
-    for i, (x, y) in enumerate(pairs_):
-        both = F.col(x).isNotNull() & F.col(y).isNotNull()
-        xv, yv = F.when(both, F.col(x).cast("double")), F.when(both, F.col(y).cast("double"))
-        aggs += [F.count_if(both).alias(f"n{i}"), F.covar_pop(xv, yv).alias(f"c{i}"),
-                 F.var_pop(xv).alias(f"vx{i}"), F.var_pop(yv).alias(f"vy{i}")]
-    row = sessions.agg(*aggs)
-    entries = []
-    for i, (x, y) in enumerate(pairs_):
-        ok = (F.col(f"n{i}") >= 2) & (F.col(f"vx{i}") > 0) & (F.col(f"vy{i}") > 0)
-        r = F.when(ok, F.round(F.col(f"c{i}") / F.sqrt(F.col(f"vx{i}") * F.col(f"vy{i}")), 3))
-        entries.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), r.alias("corr")))
-        if x != y:
-            entries.append(F.struct(F.lit(y).alias("x"), F.lit(x).alias("y"), r.alias("corr")))
-    return row.select(F.inline(F.array(*entries)))
+    entries = F.array(*[
+        F.when(F.col(x).isNotNull() & F.col(y).isNotNull(),
+               F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
+                        F.col(x).cast("double").alias("xv"), F.col(y).cast("double").alias("yv")))
+        for x, y in pairs_])
+    present = (sessions.select(F.explode(entries).alias("e")).filter(F.col("e").isNotNull())
+               .select("e.*"))
+    stats = present.groupBy("x", "y").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("xv", "yv").alias("c"),
+        F.var_pop("xv").alias("vx"), F.var_pop("yv").alias("vy"))
+    ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    r = F.when(ok, F.round(F.col("c") / F.sqrt(F.col("vx") * F.col("vy")), 3))
+    upper = stats.select("x", "y", r.alias("corr"))
+    lower = upper.filter(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "corr")
+    grid = sessions.sparkSession.createDataFrame([(x, y) for x in cols for y in cols], "x string, y string")
+    # Pairs with no complete row still get a (NULL) entry.
+    return grid.join(upper.unionByName(lower), ["x", "y"], "left")
 
 
 def drop_collinear(sessions: DataFrame) -> DataFrame:
