@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporion.functions.hashing import content_hash, key_hash, key_part
@@ -55,6 +55,18 @@ class LoadResult:
     counts: DataFrame
 
 
+def mark_first(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Add ``_first``: whether the row comes first among rows sharing ``key``.
+
+    The first position per key is a map-side combined ``min`` over the
+    ordering columns, joined back on the key; copies of one hash that make
+    up a large share of a load are never sorted in a single task.
+    """
+    position = F.struct(*[F.col(c) for c in order])
+    firsts = rows.groupBy(key).agg(F.min(position).alias("_head"))
+    return rows.join(firsts, key).withColumn("_first", position == F.col("_head")).drop("_head")
+
+
 def _final_schema(spec: EntitySpec) -> str:
     cols = [f"{c} {SPARK_TYPES[k].simpleString()}" for c, k in spec.columns]
     return ", ".join(cols + ["md5_hash string", "dv_load_timestamp timestamp_ntz", "event_id string"])
@@ -90,12 +102,11 @@ def load_files(raw: DataFrame, spec: EntitySpec, store: TableStore) -> LoadResul
               .agg(F.min("landed_at").alias("landed_at")))
 
     rows = _typed_run_rows(raw.join(chosen, ["file_name", "landed_at"], "left_semi"), spec, opts)
-    w = Window.partitionBy("md5_hash").orderBy("landed_at", "file_name", "line_no")
     known = final.select(F.col("md5_hash").alias("_known")).distinct()
-    staged = (rows.withColumn("_rank", F.row_number().over(w))
+    staged = (mark_first(rows, "md5_hash", ["landed_at", "file_name", "line_no"])
               .join(known, F.col("md5_hash") == F.col("_known"), "left")
-              .withColumn("promote", (F.col("_rank") == 1) & F.col("_known").isNull())
-              .drop("_rank", "_known"))
+              .withColumn("promote", F.col("_first") & F.col("_known").isNull())
+              .drop("_first", "_known"))
     staged = store.write(staged, stage_name)
 
     archive_rows = staged.filter(~F.col("promote")).drop("promote")
@@ -130,15 +141,14 @@ def load_sessions(raw: DataFrame, store: TableStore) -> LoadResult:
     rows = hashed_sessions(raw).withColumns({
         "dv_load_timestamp": F.col("landed_at"), "event_id": F.col("file_name")})
     final = store.read("sessions_final")
-    w = Window.partitionBy("md5_hash").orderBy("landed_at", "line_no", "file_name")
-    staged = rows.withColumn("_rank", F.row_number().over(w))
+    staged = mark_first(rows, "md5_hash", ["landed_at", "line_no", "file_name"])
     if final is not None:
         known = final.select(F.col("md5_hash").alias("_known")).distinct()
         staged = staged.join(known, F.col("md5_hash") == F.col("_known"), "left").withColumn(
-            "promote", (F.col("_rank") == 1) & F.col("_known").isNull()).drop("_known")
+            "promote", F.col("_first") & F.col("_known").isNull()).drop("_known")
     else:
-        staged = staged.withColumn("promote", F.col("_rank") == 1)
-    staged = store.write(staged.drop("_rank"), stage_name)
+        staged = staged.withColumn("promote", F.col("_first"))
+    staged = store.write(staged.drop("_first"), stage_name)
     staged.filter(~F.col("promote")).drop("promote").write.mode("append").parquet(store.path(archive_name))
     staged.filter("promote").select(*SESSION_COLUMNS, *AUDIT).write.mode("append").parquet(store.path(final_name))
     counts = staged.groupBy("file_name", "landed_at").agg(

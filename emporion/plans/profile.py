@@ -5,8 +5,8 @@ session, earliest copy kept); landing and hash columns are never profiled.
 Wide per-column statistics are computed in one aggregate where possible, or
 after unpivoting to (column_name, value) so one grouped aggregate covers
 every column. Quantiles are exact (linear interpolation between order
-statistics); ``approx_quartiles`` is the bounded-memory variant for very
-large inputs.
+statistics) and computed by distributed ranking, never by collecting a
+column's values in one task; ``approx_quartiles`` is the cheaper sketch.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporion.operators.quantiles import exact_quantiles
 from emporion.plans.sessions import CATEGORICAL, LABEL, NUMERIC, RETAINED, SESSION_COLUMNS
 from emporion.specs import DOUBLE, INT, SESSIONS, SPARK_TYPES, TEXT
 
@@ -61,11 +62,12 @@ def nulls(sessions: DataFrame) -> DataFrame:
 
 def describe(sessions: DataFrame) -> DataFrame:
     """Numeric moments and quartiles, or text cardinality and the most frequent value."""
-    num = _long(sessions, NUMBER_COLUMNS).filter(F.col("value").isNotNull()).groupBy("column_name").agg(
+    long = _long(sessions, NUMBER_COLUMNS).filter(F.col("value").isNotNull())
+    moments = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.percentile("value", QUARTILES).alias("_q"), F.max("value").alias("max"))
-    num = num.select("column_name", "count", "mean", "std", "min",
-                     *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75"])], "max",
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    num = moments.join(exact_quantiles(long, ["column_name"], QUARTILES, ["q25", "q50", "q75"]), "column_name")
+    num = num.select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max",
                      F.lit(None).cast("bigint").alias("unique"), F.lit(None).cast("string").alias("top"),
                      F.lit(None).cast("bigint").alias("freq"))
     counts = (sessions.select(*TEXT_COLUMNS).unpivot([], TEXT_COLUMNS, "column_name", "value")
@@ -103,9 +105,10 @@ def by_class(sessions: DataFrame) -> DataFrame:
         F.col("value").isNotNull())
     agg = long.groupBy("column_name", "revenue").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.min("value").alias("min"),
-        F.percentile("value", QUARTILES).alias("_q"), F.max("value").alias("max"))
-    return agg.select("column_name", "revenue", "count", "mean", "min",
-                      *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75"])], "max")
+        F.max("value").alias("max"))
+    q = exact_quantiles(long, ["column_name", "revenue"], QUARTILES, ["q25", "q50", "q75"])
+    return agg.join(q, [agg["column_name"] == q["column_name"], agg["revenue"].eqNullSafe(q["revenue"])]).select(
+        agg["column_name"], agg["revenue"], "count", "mean", "min", "q25", "q50", "q75", "max")
 
 
 def _ranges(sessions: DataFrame, columns: list[str]) -> dict[str, tuple[float | None, float | None]]:
@@ -191,9 +194,8 @@ def drop_collinear(sessions: DataFrame) -> DataFrame:
 
 def _quartile_fences(sessions: DataFrame, columns: list[str]) -> DataFrame:
     long = _long(sessions, columns).filter(F.col("value").isNotNull())
-    q = long.groupBy("column_name").agg(F.percentile("value", QUARTILES).alias("_q"))
-    return q.select("column_name", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                    F.col("_q")[2].alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = exact_quantiles(long, ["column_name"], QUARTILES, ["q1", "median", "q3"])
+    return q.withColumn("iqr", F.col("q3") - F.col("q1"))
 
 
 def box(sessions: DataFrame) -> DataFrame:

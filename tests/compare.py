@@ -26,10 +26,6 @@ def duck_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).normalize()
     if hasattr(v, "tolist"):
@@ -39,20 +35,38 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+def _sort_key(row):
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = "nan" if math.isnan(x) else f"{x:.6g}"
+        out.append((x is None, str(x)))
+    return tuple(out)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, base: str, sql: str, ordered: bool = False) -> int:
-    """Assert equal column names and rows (as multisets unless ``ordered``)."""
+    """Assert equal column names and rows (as multisets unless ``ordered``).
+
+    Doubles compare with a relative tolerance of 1e-9: both engines sum in
+    different orders.
+    """
     cols, expected = duck_rows(base, sql)
     assert list(spark_df.columns) == list(cols), (spark_df.columns, cols)
     got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
     want = [tuple(_norm(v) for v in r) for r in expected]
     if not ordered:
-        got, want = sorted(got, key=_key), sorted(want, key=_key)
-    if got != want:
-        missing = [r for r in want if r not in got][:5]
-        extra = [r for r in got if r not in want][:5]
-        raise AssertionError(f"{len(got)} vs {len(want)} rows; missing {missing}; extra {extra}")
+        got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
+    bad = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
+    if len(got) != len(want) or bad:
+        raise AssertionError(f"{len(got)} vs {len(want)} rows; first differences {bad[:3]}")
     return len(got)
