@@ -128,6 +128,7 @@ def load_files(raw: DataFrame, spec: EntitySpec, store: TableStore) -> LoadResul
                 F.coalesce("promoted", F.lit(0)).cast("bigint").alias("promoted"),
                 F.when(F.col("_run").isNotNull(), F.col("read") - F.coalesce("promoted", F.lit(0)))
                 .otherwise(0).cast("bigint").alias("archived")))
+    counts = store.write(counts, f"{spec.name}_load_counts")
     return LoadResult(store.read(final_name), store.read(archive_name), counts)
 
 
@@ -151,9 +152,9 @@ def load_sessions(raw: DataFrame, store: TableStore) -> LoadResult:
     staged = store.write(staged.drop("_first"), stage_name)
     staged.filter(~F.col("promote")).drop("promote").write.mode("append").parquet(store.path(archive_name))
     staged.filter("promote").select(*SESSION_COLUMNS, *AUDIT).write.mode("append").parquet(store.path(final_name))
-    counts = staged.groupBy("file_name", "landed_at").agg(
+    counts = store.write(staged.groupBy("file_name", "landed_at").agg(
         F.count(F.lit(1)).alias("read"), F.count_if("promote").alias("promoted"),
-        F.count_if(~F.col("promote")).alias("archived"))
+        F.count_if(~F.col("promote")).alias("archived")), "sessions_load_counts")
     return LoadResult(store.read(final_name), store.read(archive_name), counts)
 
 
@@ -194,6 +195,9 @@ def staged_api_load(records: DataFrame, spec: EntitySpec, profile: str, key: str
     staged = store.write(staged, stage_name)
     staged.filter("archived").write.mode("append").parquet(store.path(archive_name))
     promoted.select(*names, "md5_hash", "dv_load_timestamp").write.mode("append").parquet(store.path(final_name))
-    counts = staged.groupBy("response_id").agg(
-        F.count(F.lit(1)).alias("read"), F.count_if("archived").alias("archived"))
+    promoted_ids = promoted.select("response_id", "position", F.lit(True).alias("_promoted"))
+    counts = store.write(staged.join(promoted_ids, ["response_id", "position"], "left").groupBy("response_id").agg(
+        F.count(F.lit(1)).alias("read"), F.count_if(~F.col("archived")).alias("staged"),
+        F.count_if("archived").alias("archived"), F.count_if(F.col("_promoted").isNotNull()).alias("promoted")),
+        f"{spec.name}_api_load_counts")
     return LoadResult(store.read(final_name), store.read(archive_name), counts)

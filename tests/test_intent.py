@@ -9,6 +9,7 @@ from emporion.plans.intent import classification_report, nearest_minority, strat
 
 def test_split_is_exact_per_class_and_stable(spark):
     shared_root(spark)
+    # Made-up labelled session keys.
     rows = [(f"f{i % 7}.csv", i, dt.datetime(2018, 1, 1 + i % 20), 1 if i % 9 == 0 else 0) for i in range(403)]
     df = spark.createDataFrame(rows, "file_name string, line_no int, landed_at timestamp_ntz, y int")
     a = {(r.file_name, r.line_no): r.split for r in stratified_split(df).collect()}
@@ -22,6 +23,7 @@ def test_split_is_exact_per_class_and_stable(spark):
 
 def test_nearest_minority_matches_brute_force(spark):
     shared_root(spark)
+    # Made-up feature vectors.
     rng = np.random.default_rng(7)
     points = rng.normal(size=(150, 4)).round(3)
     points[10] = points[11]  # an exact duplicate point

@@ -12,6 +12,7 @@ ORDER_COLS = "order_id string, user_name string, order_status string, order_date
 
 
 def _order(oid, file, line, day, status="delivered"):
+    """A made-up order export row for these tests."""
     return (oid, "u1", status, "2017-10-02 10:56:33", "", "", "", "10/20/2017", file, line, dt.datetime(2017, 10, day))
 
 
@@ -41,6 +42,7 @@ def test_feedback_delivery_with_invalid_score_fails_whole(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="emporion-test-"))
     cols = ("feedback_id string, order_id string, feedback_score string, feedback_form_sent_date string, "
             "feedback_answer_date string, file_name string, line_no int, landed_at timestamp_ntz")
+    # Made-up feedback exports: one delivery holds an invalid score.
     raw = spark.createDataFrame([
         (" F1 ", "o1", "5", "2018-01-18 00:00:00", "", "fb_a.csv", 1, dt.datetime(2018, 1, 19)),
         ("F2", "o2", "3.0", "", "", "fb_a.csv", 2, dt.datetime(2018, 1, 19)),
@@ -54,6 +56,7 @@ def test_session_load_keeps_one_copy(spark):
     shared_root(spark)
     store = TableStore(spark, tempfile.mkdtemp(prefix="emporion-test-"))
     names = SESSIONS.names
+    # A made-up session and a copy differing only in case, padding and '' for 0.0.
     base = ["1", "2.5", "0", "0.0", "3", "10.0", "0.01", "0.02", "0.0", "0.0", "Feb", "2", "2", "1", "1",
             "Returning_Visitor", "FALSE", "FALSE"]
     copy = list(base)

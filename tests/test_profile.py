@@ -15,3 +15,21 @@ def test_correlation_is_null_for_constant_columns(spark):
     got = {(r.x, r.y): r.corr for r in profile.correlation(df, ["a", "b", "c"]).collect()}
     assert got[("b", "b")] is None and got[("a", "b")] is None
     assert got[("a", "a")] == 1.0 and got[("a", "c")] == got[("c", "a")] == 1.0
+
+
+def test_approximate_quartiles_are_values_within_rank_bound(spark):
+    from emporion.plans.sessions import NUMERIC
+
+    # Made-up measures: 0..1999 shuffled in one column, the others empty.
+    n = 2000
+    values = [(i * 7919) % n for i in range(n)]
+    schema = ", ".join(f"`{c}` double" for c in NUMERIC)
+    rows = [tuple(float(v) if c == "ProductRelated_Duration" else None for c in NUMERIC) for v in values]
+    out = profile.approx_quartiles(spark.createDataFrame(rows, schema)).collect()
+    assert [r.column_name for r in out] == ["ProductRelated_Duration"]
+    row = out[0]
+    assert row["count"] == n
+    ordered = sorted(values)
+    for p, q in zip((0.25, 0.5, 0.75), (row.q25, row.q50, row.q75)):
+        assert q in ordered
+        assert abs(ordered.index(q) - p * n) <= 0.01 * n
