@@ -38,6 +38,7 @@ Z = "__z"
 CODE = "__code"
 IDX = "__idx"
 OHE = "__ohe"
+IMPORTANCE_DEPTH = 10
 PREDICTION_COLUMNS = [*LANDING_COLUMNS, "y", "prediction", "probability"]
 
 
@@ -385,7 +386,9 @@ def feature_names(prepared: Prepared) -> list[str]:
 def feature_importance(prepared: Prepared, top: int = 20) -> DataFrame:
     """The ``top`` importances of a 100-tree forest trained on balanced rows."""
     balanced = smote(prepared).select(F.col("y"), array_to_vector("features").alias("features"))
-    forest = RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=20, seed=SEED,
+    # Depth is bounded: synthetic rows are all distinct, so unbounded trees grow one leaf per row
+    # and 100 of them no longer fit in a driver's memory; the importance ranking is stable to depth.
+    forest = RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=IMPORTANCE_DEPTH, seed=SEED,
                                     labelCol="y", featuresCol="features").fit(balanced)
     names = feature_names(prepared)
     spark = balanced.sparkSession
