@@ -29,14 +29,19 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     It is the cluster's ``spark.checkpoint.dir``. Only when that is unset (a
-    local test session) is a private temporary folder created and registered.
+    local test session) is a private temporary folder created and used as the
+    SparkContext's checkpoint directory.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="emporion-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="emporion-"))
+    # setCheckpointDir adds a unique sub-folder; tables go next to it.
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
