@@ -37,6 +37,12 @@ def _pk_hash(spec: EntitySpec):
     return F.when(reduce(lambda a, b: a & b, [p.isNotNull() for p in parts]), md5_of(parts))
 
 
+def _namespaced_key(spec: EntitySpec):
+    """The primary-key digest prefixed by the endpoint; NULL when a key part is NULL."""
+    pk = _pk_hash(spec)
+    return F.when(pk.isNotNull(), F.concat(F.lit(spec.endpoint), pk))
+
+
 def decide_batches(pairs: DataFrame, preloaded: DataFrame) -> DataFrame:
     """Accept or reject batches given (batch, key) pairs.
 
@@ -75,27 +81,36 @@ def decide_batches(pairs: DataFrame, preloaded: DataFrame) -> DataFrame:
 
 
 def load_direct(spark: SparkSession, responses: DataFrame, store: TableStore) -> DataFrame:
-    """Append accepted batches of all seven entities; one summary row per endpoint."""
+    """Append accepted batches of all seven entities; one summary row per endpoint.
+
+    Keys are namespaced by endpoint, so the batches of all entities are
+    decided in one pass of rounds.
+    """
+    batches = number_rows(
+        responses.select("response_id", "fetched_at").distinct(),
+        [F.col("fetched_at"), F.col("response_id")], "batch")
+    keyed, preloaded = {}, []
+    for spec in COMMERCE:
+        typed = records_of(responses, spec).select(
+            "response_id", "fetched_at", "position", *typed_columns(spec, PROFILES.get(spec.name, "full")))
+        keyed[spec.name] = (typed.join(batches, ["response_id", "fetched_at"])
+                            .withColumn("key", _namespaced_key(spec)))
+        existing = store.read(f"{spec.name}_direct_final")
+        if existing is not None:
+            preloaded.append(existing.select(_namespaced_key(spec).alias("key")))
+    pairs = reduce(lambda a, b: a.unionByName(b), [k.select("batch", "key") for k in keyed.values()])
+    known = reduce(lambda a, b: a.unionByName(b), preloaded) if preloaded else spark.createDataFrame([], "key string")
+    decisions = decide_batches(pairs, known).checkpoint()
     summaries = []
     for spec in COMMERCE:
-        records = records_of(responses, spec)
-        typed = records.select("response_id", "fetched_at", "position",
-                               *typed_columns(spec, PROFILES.get(spec.name, "full")))
-        ordered = number_rows(
-            records.select("response_id", "fetched_at").distinct(),
-            [F.col("fetched_at"), F.col("response_id")], "batch")
-        keyed = typed.join(ordered, ["response_id", "fetched_at"]).withColumn("key", _pk_hash(spec))
-        final_name = f"{spec.name}_direct_final"
-        existing = store.read(final_name)
-        preloaded = (existing.select(_pk_hash(spec).alias("key")) if existing is not None
-                     else spark.createDataFrame([], "key string"))
-        decisions = decide_batches(keyed.select("batch", "key"), preloaded)
-        accepted = keyed.join(decisions.filter("accepted"), "batch", "left_semi")
-        accepted.select(*spec.names).write.mode("append").parquet(store.path(final_name))
+        accepted = keyed[spec.name].join(decisions.filter("accepted"), "batch", "left_semi")
+        accepted.select(*spec.names).write.mode("append").parquet(store.path(f"{spec.name}_direct_final"))
         tag = F.lit(spec.endpoint).alias("endpoint")
+        of_endpoint = batches.join(responses.filter(F.col("endpoint") == spec.endpoint)
+                                   .select("response_id", "fetched_at"), ["response_id", "fetched_at"], "left_semi")
         per_endpoint = responses.filter(F.col("endpoint") == spec.endpoint).groupBy(tag).agg(
             F.count(F.lit(1)).alias("responses"))
-        batch_stats = decisions.groupBy(tag).agg(
+        batch_stats = decisions.join(of_endpoint, "batch", "left_semi").groupBy(tag).agg(
             F.count_if("accepted").alias("batches_loaded"), F.count_if(~F.col("accepted")).alias("batches_rejected"))
         loaded = accepted.groupBy(tag).agg(F.count(F.lit(1)).alias("records_loaded"))
         summaries.append(per_endpoint.join(batch_stats, "endpoint", "left").join(loaded, "endpoint", "left")
