@@ -21,7 +21,7 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
     MultilayerPerceptronClassifier, RandomForestClassifier,
 )
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import PCA, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -282,10 +282,25 @@ def compare_models(prepared: Prepared) -> DataFrame:
 
 # Balancing ------------------------------------------------------------------
 
+def _band_direction(rows: DataFrame, seed: int) -> list[float]:
+    """Unit direction of the largest variance (Spark ML PCA), or a seeded random one.
+
+    Any unit direction keeps the search exact; the widest one proves the
+    most answers early.
+    """
+    d = len(rows.select("features").first()[0])
+    vectors = rows.select(array_to_vector("features").alias("v"))
+    direction = np.asarray(PCA(k=1, inputCol="v").fit(vectors).pc.toArray()[:, 0], dtype=float)
+    if not np.isfinite(direction).all() or np.linalg.norm(direction) == 0:
+        direction = np.random.default_rng(seed).normal(size=d)
+    return (direction / np.linalg.norm(direction)).tolist()
+
+
 def nearest_minority(minority: DataFrame, k: int = 2, band: int = 64, seed: int = 100) -> DataFrame:
     """Exact k nearest other rows (Euclidean) of every row, without all pairs.
 
-    Rows are ordered along a seeded random unit direction and cut into bands
+    Rows are ordered along the first principal direction (most spread, so
+    the most distance it can prove) and cut into bands
     of ``band`` rows. Each row is compared with rows of nearby bands only;
     because a projection never exceeds the distance, a row whose k-th
     neighbour is closer than the gap to the uncovered bands is exact. The
@@ -293,9 +308,7 @@ def nearest_minority(minority: DataFrame, k: int = 2, band: int = 64, seed: int
     Ties in distance go to the smaller ``id``. Input: id, features (array).
     Output: id, nbr_rank (1..k), nbr_id.
     """
-    d = len(minority.select("features").first()[0])
-    direction = np.random.default_rng(seed).normal(size=d)
-    direction = (direction / np.linalg.norm(direction)).tolist()
+    direction = _band_direction(minority, seed)
     proj = F.aggregate(F.zip_with("features", F.array(*[F.lit(x) for x in direction]), lambda a, b: a * b),
                        F.lit(0.0), lambda acc, v: acc + v)
     placed = number_rows(minority.withColumn("p", proj), [F.col("p"), F.col("id")], "pos")
