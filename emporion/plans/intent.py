@@ -327,7 +327,8 @@ def nearest_minority(minority: DataFrame, k: int = 2, band: int = 64, seed: int
         cand = (probes.join(others, "nb").filter(F.col("nbr_id") != F.col("id"))
                 .withColumn("dist", F.sqrt(dist)))
         w = Window.partitionBy("id").orderBy("dist", "nbr_id")
-        top = cand.withColumn("nbr_rank", F.row_number().over(w)).filter(F.col("nbr_rank") <= k)
+        # Materialised once per round: the answers are reused by the check and the result.
+        top = cand.withColumn("nbr_rank", F.row_number().over(w)).filter(F.col("nbr_rank") <= k).checkpoint()
         edges = (bands.select(F.col("band").alias("lb"), F.col("lo")),
                  bands.select(F.col("band").alias("hb"), F.col("hi")))
         kth = top.groupBy("id").agg(F.max("dist").alias("kd"), F.count(F.lit(1)).alias("got"))
