@@ -49,10 +49,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/emporion/{job}/{uuid.uuid4().hex}"
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
-
-
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None for remote stores."""
     if path.startswith("file:"):

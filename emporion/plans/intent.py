@@ -39,7 +39,6 @@ CODE = "__code"
 IDX = "__idx"
 OHE = "__ohe"
 IMPORTANCE_DEPTH = 10
-PREDICTION_COLUMNS = [*LANDING_COLUMNS, "y", "prediction", "probability"]
 
 
 def labelled_sessions(web_sessions: DataFrame) -> DataFrame:
@@ -422,10 +421,6 @@ def fit_scoring_model(prepared: Prepared) -> PipelineModel:
     return PipelineModel(stages=[*prepared.features.stages, gbt])
 
 
-def score_sessions(model: PipelineModel, sessions: DataFrame) -> DataFrame:
-    return model.transform(sessions)
-
-
 def request_sessions(requests: DataFrame) -> DataFrame:
     """Prediction requests as typed session columns; ``valid`` is false for non-objects."""
     inputs = [c for c in SESSIONS.names if c != LABEL]

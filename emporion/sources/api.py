@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from emporion.specs import EntitySpec
 
@@ -61,8 +61,3 @@ def records_of(responses: DataFrame, spec: EntitySpec) -> DataFrame:
     rows = exploded_records(responses.filter(F.col("endpoint") == spec.endpoint)).filter(F.col("record").isNotNull())
     return rows.select("response_id", "fetched_at", "position",
                        *[F.col("record")[c].alias(c) for c in spec.names])
-
-
-def record_schema(spec: EntitySpec) -> StructType:
-    return StructType([StructField(c, StringType()) for c in spec.names])
-

@@ -12,7 +12,6 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, Tim
 
 # Landing columns every CSV export row carries.
 LANDING_COLUMNS = ("file_name", "line_no", "landed_at")
-DELIVERY = ("file_name", "landed_at")
 
 TEXT, INT, DOUBLE, TS = "text", "int", "double", "ts"
 
@@ -162,5 +161,3 @@ SESSIONS = EntitySpec(
 
 # The seven commerce entities in the order the nightly load runs them.
 COMMERCE = (USERS, SELLERS, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS, FEEDBACK)
-BY_NAME = {s.name: s for s in COMMERCE + (SESSIONS,)}
-BY_ENDPOINT = {s.endpoint: s for s in COMMERCE}

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from emporion.context import shared_root
 from emporion.plans.intent import classification_report, nearest_minority, stratified_split
