@@ -107,7 +107,7 @@ def v_purchases_by_state(wh: Warehouse) -> DataFrame:
 
 def _order_routes(wh: Warehouse) -> DataFrame:
     """(orderid, userid, sellerid) with its item count: one row per order and seller."""
-    return wh.sales.groupBy("orderid", "userid", "sellerid").agg(F.count(F.lit(1)).alias("items"))
+    return wh.sold_items.groupBy("orderid", "userid", "sellerid").agg(F.count(F.lit(1)).alias("items"))
 
 
 def _with_states(df: DataFrame, wh: Warehouse) -> DataFrame:
@@ -183,7 +183,7 @@ def v_avg_shipping_time_by_state(wh: Warehouse) -> DataFrame:
     """Mean days from order to delivery over fact rows per customer state."""
     dated = wh.dim_orders.filter(F.col("orderdate").isNotNull() & F.col("delivereddate").isNotNull()).select(
         "orderid", whole_hours("orderdate", "delivereddate").alias("hours"))
-    per_order = wh.sales.groupBy("orderid", "userid").agg(F.count(F.lit(1)).alias("items"))
+    per_order = wh.sold_items.groupBy("orderid", "userid").agg(F.count(F.lit(1)).alias("items"))
     return (per_order.join(dated, "orderid")
             .join(wh.dim_users.select("userid", F.col("userstate").alias("dest_state")), "userid")
             .groupBy("dest_state").agg(

@@ -191,8 +191,12 @@ def dim_payments(mapping: DataFrame) -> DataFrame:
     return mapping.select("paymentid", "paymentsequential", "paymenttype", "paymentinstallments")
 
 
-def _sold_items(order_items: DataFrame, orders_cur: DataFrame, first_payment: DataFrame) -> DataFrame:
-    """Current items joined to their order and (left) to the order's first payment."""
+def sold_items(order_items: DataFrame, orders_cur: DataFrame) -> DataFrame:
+    """Current items joined to their order: the fact's rows before payments are attached.
+
+    Reports that use no payment column read this directly, since Spark keeps
+    an outer join even when none of its columns are used.
+    """
     items = current_rows(order_items, {
         "orderid": normalized_key("order_id"),
         "orderitemid": parse_int("order_item_id"),
@@ -200,7 +204,6 @@ def _sold_items(order_items: DataFrame, orders_cur: DataFrame, first_payment: Da
     orders = orders_cur.select("orderid", "userid", "orderdate")
     return (
         items.join(orders, "orderid", "inner")
-        .join(first_payment, "orderid", "left")
         .withColumns({
             "productid": normalized_key("product_id"),
             "sellerid": normalized_key("seller_id"),
@@ -211,6 +214,11 @@ def _sold_items(order_items: DataFrame, orders_cur: DataFrame, first_payment: Da
     )
 
 
+def _sold_items(order_items: DataFrame, orders_cur: DataFrame, first_payment: DataFrame) -> DataFrame:
+    """Sold items with the order's first payment (left join)."""
+    return sold_items(order_items, orders_cur).join(first_payment, "orderid", "left")
+
+
 FACT_COLUMNS = ["orderid", "orderitemid", "productid", "userid", "sellerid", "paymentid", "timekey",
                 "price", "shippingcost", "paymentvalue"]
 
@@ -276,6 +284,7 @@ class Warehouse:
     def of(cls, tables: dict[str, DataFrame]) -> "Warehouse":
         makers = {name: (lambda df=df: df) for name, df in tables.items()}
         makers["sales"] = lambda: sales_of(tables["fact_sales"], tables["dim_payments"])
+        makers["sold_items"] = lambda: tables["fact_sales"]
         makers["all_payments"] = lambda: tables["dim_payments"]
         return cls(makers)
 
@@ -293,6 +302,7 @@ class Warehouse:
                 wh.all_payments, [F.col("orderid"), F.col("paymentsequential")], "paymentid").select(
                 "paymentid", "orderid", "paymentsequential", "paymenttype", "paymentinstallments", "paymentvalue"),
             "sales": lambda: sales(src.order_items, orders_cur(), wh.all_payments),
+            "sold_items": lambda: sold_items(src.order_items, orders_cur()),
             "dim_users": lambda: dim_users(src.users),
             "dim_sellers": lambda: dim_sellers(src.sellers),
             "dim_products": lambda: dim_products(src.products),
