@@ -37,11 +37,17 @@ def _dated_order_revenue(wh: Warehouse) -> DataFrame:
 
 def v_kpis(wh: Warehouse) -> DataFrame:
     """Orders, revenue, mean installments and joined payment rows over all sales."""
-    return wh.sales.agg(
-        F.count_distinct("orderid").alias("total_orders"),
-        F.sum("paymentvalue").cast(REVENUE_TYPE).alias("total_revenue"),
-        round_ratio(F.sum("paymentinstallments"), F.count("paymentinstallments")).alias("avg_installments"),
-        F.count_if("has_payment").alias("total_payments"),
+    per_order = wh.sales.groupBy("orderid").agg(
+        F.sum("paymentvalue").alias("revenue"),
+        F.sum("paymentinstallments").alias("installments"),
+        F.count("paymentinstallments").alias("with_installments"),
+        F.count_if("has_payment").alias("payment_rows"),
+    )
+    return per_order.agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("revenue").cast(REVENUE_TYPE).alias("total_revenue"),
+        round_ratio(F.sum("installments"), F.sum("with_installments")).alias("avg_installments"),
+        F.coalesce(F.sum("payment_rows"), F.lit(0)).cast("bigint").alias("total_payments"),
     )
 
 
