@@ -26,7 +26,8 @@ def invalid_utf8_files(spark: SparkSession, path: str) -> DataFrame:
 def scan_csv(spark: SparkSession, path: str, columns: list[str], utf8: str = "strict") -> DataFrame:
     """Rows of every CSV under ``path`` as text columns ``columns`` plus ``file_name``.
 
-    An empty field stays ''; a column missing from a file's header is NULL.
+    An empty field stays '' (also at the end of a line, and for fields a short
+    line leaves out); a column missing from a file's header is NULL.
     """
     if utf8 not in ("strict", "replace"):
         raise ValueError("utf8 must be 'strict' or 'replace'")
@@ -39,5 +40,6 @@ def scan_csv(spark: SparkSession, path: str, columns: list[str], utf8: str = "st
            .option("nullValue", "\u0000").option("emptyValue", "").option("encoding", "UTF-8")
            .csv(path))
     present = set(raw.columns)
-    return raw.select(*[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in columns],
+    return raw.select(*[(F.coalesce(F.col(c), F.lit("")) if c in present else F.lit(None).cast("string")).alias(c)
+                        for c in columns],
                       F.col("_metadata.file_name").alias("file_name"))
