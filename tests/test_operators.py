@@ -46,3 +46,26 @@ def test_promote_if_new_checks_key_and_content(spark):
     ], "file_name string, line_no int, landed_at timestamp_ntz, order_id string, h string")
     out = promote_if_new(staged, final, "order_id", "h")
     assert [(r.order_id, r.line_no) for r in out.collect()] == [("o3", 3)]
+
+
+def test_constraint_violations(spark):
+    from emporion.operators.constraints import violations
+    from emporion.specs import PAYMENTS
+
+    # Made-up payment export lines: a repeated key, an empty key part and an over-long type.
+    rows = [
+        ("o1", "1", "credit_card", "p.csv", 1), ("o1", "1", "voucher", "p.csv", 2),
+        ("", "1", "voucher", "p.csv", 3), ("o2", "1", "x" * 65, "p.csv", 4),
+        ("o1", "1", "voucher", "q.csv", 1),
+    ]
+    df = spark.createDataFrame([(a, b, c, "3", "9.90", f, n, _t(1)) for a, b, c, f, n in rows],
+                               "order_id string, payment_sequential string, payment_type string, "
+                               "payment_installments string, payment_value string, file_name string, line_no int, "
+                               "landed_at timestamp_ntz")
+    got = sorted((r.file_name, r.line_no, r.rule, r.column_name) for r in violations(df, PAYMENTS).collect())
+    assert got == [
+        ("p.csv", 1, "duplicate_key", "order_id+payment_sequential"),
+        ("p.csv", 2, "duplicate_key", "order_id+payment_sequential"),
+        ("p.csv", 3, "null_key", "order_id+payment_sequential"),
+        ("p.csv", 4, "too_long", "payment_type"),
+    ]
