@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,24 +12,35 @@ import pyarrow as pa
 
 from emporion.llm.words import gather_ragged, split_chunks, text_blocks
 
-# Distinct chunks remembered per Python worker, about 100 MB. When it is full, it starts anew.
-REMEMBERED_CHUNKS = 400_000
+# Distinct chunks in each of the two generations a Python worker remembers, about 120 MB each.
+REMEMBERED_CHUNKS = 600_000
 
 
 class ChunkMemory:
-    """Remembers what ``compute`` made of each chunk: a run of numbers of ``dtype``."""
+    """Remembers what ``compute`` made of each chunk: a run of numbers of ``dtype``.
+
+    A full generation becomes the old one; chunks that are met again move on to
+    the new one, so frequent chunks stay known.
+    """
 
     def __init__(self, compute: Callable[[list[bytes]], list[bytes]], dtype=np.uint32):
-        self.compute, self.dtype, self.known = compute, np.dtype(dtype), {}
+        self.compute, self.dtype, self.known, self.old = compute, np.dtype(dtype), {}, {}
 
     def lookup(self, distinct: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and length of each chunk's run, and all runs joined."""
         chunks = distinct.to_pylist()
-        if new := [c for c in chunks if c not in self.known]:
-            self.known.update(zip(new, self.compute(new)))
-        runs = [self.known[c] for c in chunks]
+        runs = list(map(self.known.get, chunks))
+        new = []
+        for i in [i for i, run in enumerate(runs) if run is None]:
+            runs[i] = run = self.old.get(chunks[i])
+            if run is None:
+                new.append(i)
+            else:
+                self.known[chunks[i]] = run
+        for i, run in zip(new, self.compute([chunks[i] for i in new])):
+            runs[i] = self.known[chunks[i]] = run
         if len(self.known) > REMEMBERED_CHUNKS:
-            self.known.clear()
+            self.known, self.old = {}, self.known
         lengths = np.fromiter(map(len, runs), np.int64, len(runs)) // self.dtype.itemsize
         return np.cumsum(lengths) - lengths, lengths, np.frombuffer(b"".join(runs), self.dtype)
 
@@ -51,7 +63,7 @@ def id_memory(tokenizer_json: str) -> ChunkMemory:
 
     def compute(chunks: list[bytes]) -> list[bytes]:
         found = tokenizer.encode_batch_fast([c.decode() for c in chunks], add_special_tokens=False)
-        return [np.array(e.ids, np.uint32).tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     return ChunkMemory(compute)
 

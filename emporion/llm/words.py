@@ -78,3 +78,44 @@ def gather_ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total, dtype=np.int64) + np.repeat(starts - (ends - lengths), lengths)
+
+
+# What words are made of: every visible byte, or only letters, small ones for capitals.
+VISIBLE = np.where(np.arange(256) > 0x20, np.arange(256), 0).astype(np.uint8)
+LETTERS = np.array([b if b >= 0x80 or chr(b).islower() else b + 32 if chr(b).isupper() and b < 0x80 else 0 for b in range(256)], np.uint8)
+
+
+def split_words(block: pa.Array, table: np.ndarray = VISIBLE) -> Chunks:
+    """The words of each text: runs between ASCII white space, each byte as ``table`` has it (0: left out)."""
+    raw, bounds = text_bytes(block)
+    shown = raw > 0x20
+    start = shown.copy()
+    start[1:] &= ~shown[:-1]
+    inner = bounds[(bounds > 0) & (bounds < len(raw))]
+    start[inner] = shown[inner]
+    begins = np.flatnonzero(start)
+    data = table[raw]
+    kept = data != 0
+    edges = np.append(np.cumsum(kept)[begins] - kept[begins], np.count_nonzero(kept)).astype(np.int32)
+    words = pa.BinaryArray.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(edges), pa.py_buffer(data[kept])])
+    encoded = words.dictionary_encode()
+    return Chunks(np.searchsorted(begins, bounds), encoded.indices.to_numpy(), encoded.dictionary)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit numbers so that every bit depends on all others (the splitmix64 finaliser)."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def hash_words(distinct: pa.BinaryArray) -> np.ndarray:
+    """A 64-bit hash of each binary value, the same on every machine."""
+    _, offsets, data = distinct.buffers()
+    edges = np.frombuffer(offsets, np.int32)[distinct.offset : distinct.offset + len(distinct) + 1] if len(distinct) else np.zeros(1, np.int32)
+    raw = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]] if data is not None and data.size else np.zeros(0, np.uint8)
+    edges = edges - edges[0]
+    place = np.arange(len(raw)) - np.repeat(edges[:-1], np.diff(edges))
+    letters = mix(raw.astype(np.uint64) + (place.astype(np.uint64) + np.uint64(1) << np.uint64(8)))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters, dtype=np.uint64)])[edges]
+    return mix(np.diff(total) + np.diff(edges).astype(np.uint64))
