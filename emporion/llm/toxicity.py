@@ -133,7 +133,7 @@ def score(block: pa.Array, model: Model) -> np.ndarray:
 
 
 def word_hashes(texts: DataFrame, text: str) -> DataFrame:
-    """Replace the text of each row by its word hashes (``words``)."""
+    """Replace the text of each row by its word hashes (``words``, packed 64-bit numbers)."""
     others = [c for c in texts.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,12 +141,13 @@ def word_hashes(texts: DataFrame, text: str) -> DataFrame:
             at = 0
             for block in text_blocks(batch.column(len(others))):
                 words = split_words(block, LETTERS)
-                lists = pa.ListArray.from_arrays(pa.array(words.first, pa.int32()), pa.array(hash_words(words.distinct)[words.code].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*(c.slice(at, len(block)) for c in batch.columns[:-1]), lists], [*others, "words"])
+                hashes = hash_words(words.distinct)[words.code]
+                packed = pa.array([hashes[a:b].tobytes() for a, b in zip(words.first, words.first[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(c.slice(at, len(block)) for c in batch.columns[:-1]), packed], [*others, "words"])
                 at += len(block)
 
     kinds = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in others)
-    return texts.select(*others, text).mapInArrow(run, f"{kinds}, words array<long>")
+    return texts.select(*others, text).mapInArrow(run, f"{kinds}, words binary")
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str, text: str, language: str, label: str) -> tuple[Model, dict[str, float]]:
@@ -164,7 +165,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str, text: str, language: str,
     # Bounded by SAMPLE_PER_LABEL, so every task can hold it.
     sample = docs.select(key, F.col(language).alias("language"), text).join(F.broadcast(pick[0].union(pick[1])), key)
     rows = word_hashes(sample, text).orderBy(key).collect()
-    texts = [np.array(r["words"], np.int64).view(np.uint64) for r in rows]
+    texts = [np.frombuffer(r["words"], np.uint64) for r in rows]
     toxic = np.array([r["toxic"] for r in rows], np.float32)
     share = totals.get(1, 0) / max(1, sum(totals.values()))
     if not len(rows) or not 0 < toxic.sum() < len(rows) or not any(map(len, texts)):
