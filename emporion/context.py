@@ -28,9 +28,8 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset (a
-    local test session) is a private temporary folder created and used as the
-    SparkContext's checkpoint directory.
+    It is the cluster's ``spark.checkpoint.dir``. Only a local session may leave
+    that unset; it gets a private temporary folder as its checkpoint directory.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -39,6 +38,8 @@ def shared_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
     if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="emporion-"))
     # setCheckpointDir adds a unique sub-folder; tables go next to it.
     return sc.getCheckpointDir().rstrip("/")
@@ -65,7 +66,7 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     """Make a Python package importable on executors (as ``--py-files`` would).
 
     Needed by code Spark runs in Python workers by reference, such as Python
-    data sources. The zip is written once per session into the shared root.
+    data sources. Spark copies the zip from the driver to every executor.
     """
     import shutil
 
@@ -73,12 +74,8 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     key = (id(spark.sparkContext), package_dir)
     if key in _SHIPPED:
         return
-    target = local_path(shared_root(spark))
-    if target is None:
-        return
     name = os.path.basename(package_dir)
-    folder = os.path.join(target, "emporion", "py_files", uuid.uuid4().hex)
-    os.makedirs(folder, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(folder, name), "zip", os.path.dirname(package_dir), name)
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="emporion-"), name), "zip", os.path.dirname(package_dir), name)
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(key)

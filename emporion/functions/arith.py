@@ -14,7 +14,9 @@ def round_ratio(num: Column, den: Column, out_type: str = "decimal(10,2)") -> Co
     """
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    hundredths = F.floor((F.abs(n) * 200 + d) / (d * 2)).cast("decimal(38,0)")
+    # Decimal division rounds its quotient, so only the exact multiple is divided.
+    doubled = F.abs(n) * 200 + d
+    hundredths = ((doubled - doubled % (d * 2)) / (d * 2)).cast("decimal(38,0)")
     value = (F.signum(n).cast("decimal(38,0)") * hundredths / F.lit(100).cast("decimal(38,0)"))
     return F.when(d > 0, value.cast(out_type))
 

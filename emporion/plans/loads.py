@@ -7,10 +7,10 @@ with the load time as salt, and within a run only the lowest line of each
 hash is promoted; the rest is archived. All deliveries are handled in one
 set-based pass that gives the same tables as running them one by one.
 
-Write order makes a stopped load resumable: the run's rows are written to
-staging first, the archive append skips rows it already holds, and the
-final append comes last. A rerun finds its file names in the final table
-and loads nothing again.
+A ledger lists every line that was loaded. It is written last, so a stopped
+load can be run again: archive and final skip rows they already hold, and a
+rerun of a finished load finds its lines in the ledger and adds nothing. As the
+ledger knows lines, not just file names, a delivery may also arrive in parts.
 """
 
 from __future__ import annotations
@@ -91,18 +91,23 @@ def load_files(raw: DataFrame, spec: EntitySpec, store: TableStore) -> LoadResul
     final_name, stage_name, archive_name = f"{spec.name}_final", f"{spec.name}_staging", f"{spec.name}_archive"
     final = store.read_or_empty(final_name, _final_schema(spec))
 
-    # Deliveries not yet loaded; a failed delivery (invalid strict int) loads
-    # nothing, so a later delivery of the same name is still eligible.
+    ledger_name = f"{spec.name}_ledger"
+    ledger = store.read_or_empty(ledger_name, "file_name string, landed_at timestamp_ntz, line_no int, md5_hash string")
+
+    # A file name belongs to the delivery that was loaded first; a failed delivery (invalid
+    # strict int) loads nothing, so a later delivery of the same name is still eligible.
     bad = strict_int_error(opts.strict_column) if opts.strict_column else F.lit(False)
     per_delivery = raw.groupBy("file_name", "landed_at").agg(
         F.count(F.lit(1)).alias("read"), F.max(bad).alias("failed"))
-    loaded_names = final.select(F.col("event_id").alias("file_name")).distinct()
-    pending = per_delivery.join(loaded_names, "file_name", "left_anti")
-    chosen = (pending.filter(~F.col("failed")).groupBy("file_name")
-              .agg(F.min("landed_at").alias("landed_at")))
-
-    rows = _typed_run_rows(raw.join(chosen, ["file_name", "landed_at"], "left_semi"), spec, opts)
-    known = final.select(F.col("md5_hash").alias("_known")).distinct()
+    owners = ledger.groupBy("file_name").agg(F.min("landed_at").alias("_owner"))
+    chosen = (per_delivery.filter(~F.col("failed")).join(owners, "file_name", "left")
+              .filter(F.col("_owner").isNull() | (F.col("_owner") == F.col("landed_at")))
+              .groupBy("file_name").agg(F.min("landed_at").alias("landed_at")))
+
+    fresh = (raw.join(chosen, ["file_name", "landed_at"], "left_semi")
+             .join(ledger.select("file_name", "landed_at", "line_no"), ["file_name", "landed_at", "line_no"], "left_anti"))
+    rows = _typed_run_rows(fresh, spec, opts)
+    known = ledger.select(F.col("md5_hash").alias("_known")).distinct()
     staged = (mark_first(rows, "md5_hash", ["landed_at", "file_name", "line_no"])
               .join(known, F.col("md5_hash") == F.col("_known"), "left")
               .withColumn("promote", F.col("_first") & F.col("_known").isNull())
@@ -117,18 +122,20 @@ def load_files(raw: DataFrame, spec: EntitySpec, store: TableStore) -> LoadResul
             ["event_id", "dv_load_timestamp", "line_no"], "left_anti")
     archive_rows.write.mode("append").parquet(store.path(archive_name))
 
-    staged.filter("promote").select(*spec.names, *AUDIT).write.mode("append").parquet(store.path(final_name))
+    (staged.filter("promote").select(*spec.names, *AUDIT).join(final.select("md5_hash"), "md5_hash", "left_anti")
+     .select(*spec.names, *AUDIT).write.mode("append").parquet(store.path(final_name)))
 
     counts = (per_delivery.join(
         staged.groupBy("file_name", "landed_at").agg(F.count_if("promote").alias("promoted")),
         ["file_name", "landed_at"], "left")
-        .join(chosen.withColumn("_run", F.lit(True)), ["file_name", "landed_at"], "left")
+        .join(staged.select("file_name", "landed_at").distinct().withColumn("_run", F.lit(True)), ["file_name", "landed_at"], "left")
         .select(F.lit(spec.landing).alias("table_name"), "file_name", "landed_at",
-                F.col("_run").isNull().alias("skipped"), "failed", "read",
+                (F.col("_run").isNull() & ~F.col("failed")).alias("skipped"), "failed", "read",
                 F.coalesce("promoted", F.lit(0)).cast("bigint").alias("promoted"),
                 F.when(F.col("_run").isNotNull(), F.col("read") - F.coalesce("promoted", F.lit(0)))
                 .otherwise(0).cast("bigint").alias("archived")))
     counts = store.write(counts, f"{spec.name}_load_counts")
+    staged.select("file_name", "landed_at", "line_no", "md5_hash").write.mode("append").parquet(store.path(ledger_name))
     return LoadResult(store.read(final_name), store.read(archive_name), counts)
 
 
@@ -136,7 +143,8 @@ def load_sessions(raw: DataFrame, store: TableStore) -> LoadResult:
     """Session snapshot load: one final row per distinct session, every extra copy archived.
 
     There is no file guard; staging is replaced on each run and only session
-    hashes not yet final are promoted, so a rerun adds no final rows.
+    hashes not yet final are promoted. Rows that are already final or archived
+    are not archived again, so a rerun adds no rows at all.
     """
     final_name, stage_name, archive_name = "sessions_final", "sessions_staging", "sessions_archive"
     rows = hashed_sessions(raw).withColumns({
@@ -144,17 +152,24 @@ def load_sessions(raw: DataFrame, store: TableStore) -> LoadResult:
     final = store.read("sessions_final")
     staged = mark_first(rows, "md5_hash", ["landed_at", "line_no", "file_name"])
     if final is not None:
-        known = final.select(F.col("md5_hash").alias("_known")).distinct()
-        staged = staged.join(known, F.col("md5_hash") == F.col("_known"), "left").withColumn(
-            "promote", F.col("_first") & F.col("_known").isNull()).drop("_known")
+        known = final.select(F.col("md5_hash").alias("_known"), F.col("event_id").alias("_file"), F.col("dv_load_timestamp").alias("_time"))
+        staged = staged.join(known, F.col("md5_hash") == F.col("_known"), "left").withColumns({
+            "promote": F.col("_first") & F.col("_known").isNull(),
+            "kept": F.coalesce(F.col("_first") & (F.col("_file") == F.col("event_id")) & (F.col("_time") == F.col("landed_at")), F.lit(False)),
+        }).drop("_known", "_file", "_time")
     else:
-        staged = staged.withColumn("promote", F.col("_first"))
+        staged = staged.withColumns({"promote": F.col("_first"), "kept": F.lit(False)})
     staged = store.write(staged.drop("_first"), stage_name)
-    staged.filter(~F.col("promote")).drop("promote").write.mode("append").parquet(store.path(archive_name))
+    extra = staged.filter(~F.col("promote") & ~F.col("kept")).drop("promote", "kept")
+    archived = store.read(archive_name)
+    if archived is not None:
+        place = ["event_id", "dv_load_timestamp", "line_no"]
+        extra = extra.join(archived.select(place), place, "left_anti").select(extra.columns)
+    extra.write.mode("append").parquet(store.path(archive_name))
     staged.filter("promote").select(*SESSION_COLUMNS, *AUDIT).write.mode("append").parquet(store.path(final_name))
     counts = store.write(staged.groupBy("file_name", "landed_at").agg(
         F.count(F.lit(1)).alias("read"), F.count_if("promote").alias("promoted"),
-        F.count_if(~F.col("promote")).alias("archived")), "sessions_load_counts")
+        F.count_if(~F.col("promote") & ~F.col("kept")).alias("archived")), "sessions_load_counts")
     return LoadResult(store.read(final_name), store.read(archive_name), counts)
 
 

@@ -35,7 +35,9 @@ def normalized_text(c: str) -> Column:
     """A typed session value as comparison text."""
     kind = SESSIONS.kind(c)
     if kind == TEXT:
-        return F.lower(strip_outer(F.coalesce(F.col(c), F.lit(""))))
+        plain = F.lower(strip_outer(F.coalesce(F.col(c), F.lit(""))))
+        # Escaped, so that the separator of the hashed text cannot come from a value.
+        return F.replace(F.replace(plain, F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\|"))
     return F.when(F.col(c).isNull() | (F.col(c) == 0), F.lit("")).otherwise(F.col(c).cast("string"))
 
 

@@ -33,13 +33,25 @@ def first_landings(raw: DataFrame) -> DataFrame:
     return raw.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
 
 
-def without_redeliveries(raw: DataFrame) -> DataFrame:
-    """Rows of deliveries whose file name had not landed before.
+# Repeated deliveries up to this number are held as a local list, which Spark broadcasts.
+LISTED_REDELIVERIES = 50_000
+
+
+def redeliveries(raw: DataFrame) -> DataFrame:
+    """(file_name, landed_at) of every delivery whose file name had landed before.
 
-    The file-name table is tiny (one row per export file); AQE broadcasts it
-    once its runtime size is known, otherwise the semi join is skew-split.
+    There are few of them, so they are listed first and the large table can stay
+    where it is; a list beyond the bound remains a distributed table.
     """
-    return raw.join(first_landings(raw), ["file_name", "landed_at"], "left_semi")
+    first = first_landings(raw).select("file_name", F.col("landed_at").alias("_first"))
+    later = (deliveries(raw).join(first, "file_name").where("landed_at > _first").select("file_name", "landed_at"))
+    listed = later.limit(LISTED_REDELIVERIES + 1).collect()
+    return later if len(listed) > LISTED_REDELIVERIES else raw.sparkSession.createDataFrame(listed, later.schema)
+
+
+def without_redeliveries(raw: DataFrame) -> DataFrame:
+    """Rows of deliveries whose file name had not landed before."""
+    return raw.join(redeliveries(raw), ["file_name", "landed_at"], "left_anti")
 
 
 def typed_value(spec: EntitySpec, column: str, profile: str = "full") -> Column:

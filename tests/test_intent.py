@@ -3,7 +3,8 @@ import datetime as dt
 import numpy as np
 
 from emporion.context import shared_root
-from emporion.plans.intent import classification_report, nearest_minority, stratified_split
+from emporion.plans.sessions import CATEGORICAL, RETAINED
+from emporion.plans.intent import feature_pipeline, classification_report, nearest_minority, stratified_split
 
 
 def test_split_is_exact_per_class_and_stable(spark):
@@ -44,3 +45,20 @@ def test_report_follows_confusion_counts(spark):
     assert abs(rows["1"].precision - 0.6) < 1e-12 and abs(rows["1"].recall - 0.75) < 1e-12
     assert abs(rows["accuracy"].f1 - 0.7) < 1e-12 and rows["accuracy"].support == 10
     assert abs(rows["macro avg"].f1 - (rows["0"].f1 + rows["1"].f1) / 2) < 1e-12
+
+
+def test_unseen_and_missing_values_have_no_indicator(spark):
+    # Made-up sessions: three months in training, then an unseen one, a NULL and a NaN measure.
+    def row(month, value):
+        return tuple([value] * len(RETAINED) + [month if c == "Month" else "1" for c in CATEGORICAL])
+
+    schema = ", ".join([f"`{c}` double" for c in RETAINED] + [f"`{c}` string" for c in CATEGORICAL])
+    train = spark.createDataFrame([row("Feb", 1.0), row("Mar", 2.0), row("May", 3.0)], schema)
+    model = feature_pipeline(train).fit(train)
+    new = spark.createDataFrame([row("Mar", 2.0), row("Smarch", 2.0), row(None, float("nan"))], schema)
+    got = [r.features.toArray() for r in model.transform(new).collect()]
+    months = len(RETAINED) + CATEGORICAL.index("Month")
+    assert all(len(v) == len(RETAINED) + len(CATEGORICAL) - 1 + 3 for v in got)
+    assert got[0][months:months + 3].tolist() == [0, 1, 0]
+    assert not got[1][months:months + 3].any() and not got[2][months:months + 3].any()
+    assert not got[2][:len(RETAINED)].any()

@@ -70,4 +70,15 @@ def test_session_load_keeps_one_copy(spark):
     ], schema)
     first = load_sessions(raw, store)
     assert first.final.count() == 1 and first.archive.count() == 2
-    assert load_sessions(raw, store).final.count() == 1
+    again = load_sessions(raw, store)
+    assert again.final.count() == 1 and again.archive.count() == 2
+
+
+def test_delivery_in_parts_loads_whole(spark):
+    shared_root(spark)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="emporion-test-"))
+    lines = [_order("O1", "a.csv", 1, 3), _order("O2", "a.csv", 2, 3), _order(" o1 ", "a.csv", 3, 3), _order("O3", "a.csv", 4, 3)]
+    for part in (lines[:1], lines[1:3], lines[3:], lines):  # the last call repeats everything
+        result = load_files(spark.createDataFrame(part, ORDER_COLS), ORDERS, store)
+    assert sorted(r.order_id for r in result.final.collect()) == ["O1", "O2", "O3"]
+    assert [r.line_no for r in result.archive.collect()] == [3]
