@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 import os
 
 from emporion.context import prepare_session, run_folder, shared_root
-from emporion.plans import api_direct, audit, cleaning, intent, loads, profile, refresh, reports, sessions, staging_rules
+from emporion.plans import api_direct, audit, cleaning, intent, loads, profile, reconcile, refresh, reports, sessions, staging_rules
 from emporion.plans.warehouse import Sources, Warehouse
 from emporion.sources import api
 from emporion.sources.landing import read_table
@@ -112,6 +112,21 @@ def v_routes_delay(spark: SparkSession, base: str) -> DataFrame:
     return reports.v_routes_delay(warehouse_of(spark, base))
 
 
+def late_deliveries_by_seller(spark: SparkSession, base: str) -> DataFrame:
+    return reports.late_deliveries_by_seller(warehouse_of(spark, base))
+
+
+def reconcile_payments(spark: SparkSession, base: str) -> DataFrame:
+    prepare_session(spark)
+    return reconcile.reconcile_payments(Sources.read(spark, base))
+
+
+def load_history(spark: SparkSession, base: str) -> DataFrame:
+    """Record the outcome of every delivery, then sum it up by table and day."""
+    store = _store(spark, "load_history")
+    return audit.load_history(audit.record_load_counts(load_counts(spark, base), store))
+
+
 def v_late_orders(spark: SparkSession, base: str) -> DataFrame:
     return reports.v_late_orders(warehouse_of(spark, base))
 

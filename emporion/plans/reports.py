@@ -151,6 +151,24 @@ def v_routes_delay(wh: Warehouse) -> DataFrame:
         .orderBy(F.col("avg_delay_days").desc(), "origin_state", "dest_state"))
 
 
+def late_deliveries_by_seller(wh: Warehouse) -> DataFrame:
+    """Mean delay in days over a seller's sold items, with late and total orders.
+
+    Covers the items behind ``v_routes_delay``, so a state's sellers together
+    have the items of its outgoing routes; an order counts for each of its sellers.
+    """
+    dated = wh.dim_orders.filter(F.col("delivereddate").isNotNull() & F.col("estimatedtimedelivery").isNotNull())
+    per_order = _with_states(_order_routes(wh), wh).join(dated, "orderid").select(
+        "sellerid", F.col("origin_state").alias("sellerstate"), "items",
+        F.datediff(F.to_date("delivereddate"), F.to_date("estimatedtimedelivery")).alias("delay_days"),
+        (F.col("delivereddate") > F.col("estimatedtimedelivery")).alias("late"))
+    return (per_order.groupBy("sellerid", "sellerstate").agg(
+        round_ratio(F.sum(F.col("items") * F.col("delay_days")), F.sum("items")).alias("avg_delay_days"),
+        F.count_if("late").alias("late_orders"),
+        F.count(F.lit(1)).alias("total_orders"))
+        .orderBy(F.col("avg_delay_days").desc(), "sellerid"))
+
+
 def _late(o: DataFrame):
     return o["delivereddate"] > o["estimatedtimedelivery"]
 

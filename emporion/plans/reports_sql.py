@@ -31,6 +31,16 @@ SELECT CAST(count(DISTINCT f.orderid) AS BIGINT) AS total_orders,
        CAST(count(p.paymentid) AS BIGINT) AS total_payments
 FROM fact_sales f LEFT JOIN dim_payments p ON f.paymentid = p.paymentid""")
 
+LATE_DELIVERIES_BY_SELLER_SQL = warehouse_select(f"""
+SELECT s.sellerid, s.sellerstate,
+       {ratio2_sql("sum(date_diff('day', CAST(o.estimatedtimedelivery AS DATE), CAST(o.delivereddate AS DATE)))", 'count(*)')} AS avg_delay_days,
+       CAST(count(DISTINCT f.orderid) FILTER (WHERE o.delivereddate > o.estimatedtimedelivery) AS BIGINT) AS late_orders,
+       CAST(count(DISTINCT f.orderid) AS BIGINT) AS total_orders
+FROM fact_sales f JOIN dim_orders o ON f.orderid = o.orderid
+JOIN dim_sellers s ON f.sellerid = s.sellerid JOIN dim_users u ON f.userid = u.userid
+WHERE o.delivereddate IS NOT NULL AND o.estimatedtimedelivery IS NOT NULL
+GROUP BY 1, 2 ORDER BY avg_delay_days DESC, s.sellerid""")
+
 ORDERS_BY_MONTH_SQL = warehouse_select("""
 SELECT strftime(o.orderdate, '%Y-%m') AS ym, CAST(count(DISTINCT f.orderid) AS BIGINT) AS orders,
        CAST(sum(f.paymentvalue) AS DECIMAL(20,2)) AS revenue
