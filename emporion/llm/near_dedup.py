@@ -27,6 +27,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 5  # a pair at 0.8 shares no band once in 20,000 cases
 REGISTERS = BANDS * ROWS
 SLACK = 0.15  # four standard deviations of the estimate from 125 registers
+SKETCH_BYTES = 1 << 20  # text sketched at once: small enough for the processor's cache
 BLOCK = 2048  # texts of a group compared in one task
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -75,28 +76,33 @@ def signatures(owner: np.ndarray, values: np.ndarray, counts: np.ndarray, texts:
     while (more := np.flatnonzero(counts > low)).size:
         parts.append((owner[more], mix(values[more] + np.uint64(low)), np.full(len(more), float(low)), np.full(len(more), float(low)), counts[more]))
         low *= 2
-    owner_, seed, width, base, weight = (np.concatenate(x) for x in zip(*parts))
+    own, state, span, base, weight = (np.concatenate(x) for x in zip(*parts))
+    time = np.zeros(len(own))  # of the last point taken from each process
     horizon = (np.log(registers) + 1) * registers / np.maximum(np.bincount(owner, counts, texts), 1)
-    open_texts = np.arange(texts)
     flat = result.reshape(-1)
-    while len(open_texts):
-        wanted = np.zeros(texts, bool)
-        wanted[open_texts] = True
-        live = np.flatnonzero(wanted[owner_])
-        own, state, span = owner_[live], seed[live], width[live]
-        time = np.zeros(len(live))
+    waiting = np.arange(len(own))
+    while len(waiting):
+        live = waiting
         while len(live):
-            state = state + GOLDEN
-            draw = mix(state)
-            time = time - np.log(((draw >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / span
-            going = time <= horizon[own]
-            live, own, state, span, time, draw = (x[going] for x in (live, own, state, span, time, draw))
-            place = mix(draw ^ GOLDEN)
-            register = ((place & np.uint64(0xFFFFFFFF)) % np.uint64(registers)).astype(np.int64)
-            inside = base[live] + (place >> np.uint64(32)) * 2.0**-32 * span < weight[live]
-            np.minimum.at(flat, own[inside] * registers + register[inside], time[inside])
-        open_texts = open_texts[np.isinf(result[open_texts]).any(axis=1)]
-        horizon[open_texts] *= 2
+            # Few processes left: draw many points of each at once. Adding up in order keeps times exact.
+            steps = min(max(4096 // len(live), 1), 256)
+            draws = mix(state[live, None] + GOLDEN * np.arange(1, steps + 1, dtype=np.uint64))
+            times = -np.log(((draws >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / span[live, None]
+            times[:, 0] += time[live]
+            times = np.cumsum(times, axis=1)
+            early = times <= horizon[own[live], None]
+            taken = np.count_nonzero(early, axis=1)
+            some = np.flatnonzero(taken)
+            time[live[some]] = times[some, taken[some] - 1]
+            state[live] += taken.astype(np.uint64) * GOLDEN
+            item, point = np.repeat(live, taken), mix(draws[early] ^ GOLDEN)
+            register = ((point & np.uint64(0xFFFFFFFF)) % np.uint64(registers)).astype(np.int64)
+            inside = base[item] + (point >> np.uint64(32)) * 2.0**-32 * span[item] < weight[item]
+            np.minimum.at(flat, (own[item] * registers + register)[inside], times[early][inside])
+            live = live[taken == steps]
+        unfilled = np.isinf(result).any(axis=1)
+        horizon[unfilled] *= 1.5
+        waiting = waiting[unfilled[own[waiting]]]
     return result
 
 
@@ -106,9 +112,10 @@ def sketch(docs: DataFrame, text: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for block in text_blocks(batch.column(1), 4 << 20):
+            for block in text_blocks(batch.column(1), SKETCH_BYTES):
                 owner, values, counts, _ = count_bags(*shingles(block))
-                marks = mix(signatures(owner, values, counts, len(block)).view(np.uint64))
+                # Single precision hides how processors differ in the last bit of a logarithm.
+                marks = mix(signatures(owner, values, counts, len(block)).astype(np.float32).view(np.uint32).astype(np.uint64))
                 bands = np.zeros((len(block), BANDS), np.uint64)
                 for row in range(ROWS):
                     bands = mix(bands * GOLDEN + marks[:, row::ROWS])
@@ -151,10 +158,15 @@ def verified_links(members: DataFrame) -> DataFrame:
     """Links (a, b) between texts of one cell whose bags are similar; ``members`` holds cell, side, node, registers, text."""
 
     def links(rows: list[dict]) -> pa.RecordBatch:
-        blocks = [count_bags(*shingles(b)) + (shingles(b)[1],) for b in text_blocks(pa.array([r["text"] for r in rows], pa.string()))]
-        bags = [numbered[a:b] for *_, numbered, bounds in blocks for a, b in zip(bounds, bounds[1:])]
+        bags = []
+        for block in text_blocks(pa.array([r["text"] for r in rows], pa.large_string()), SKETCH_BYTES):
+            hashes, bounds = shingles(block)
+            *_, numbered = count_bags(hashes, bounds)
+            bags += [numbered[a:b] for a, b in zip(bounds, bounds[1:])]
         registers = np.frombuffer(b"".join(r["registers"] for r in rows), np.uint16).reshape(len(rows), -1)
         label = link_group(registers, bags, np.array([r["side"] for r in rows]))
+        _, first, group = np.unique(label, return_index=True, return_inverse=True)
+        label = first[group]  # rows come in order of nodes, so links lead to the smallest
         linked = np.flatnonzero(label != np.arange(len(rows)))
         return pa.RecordBatch.from_pydict({
             "a": pa.array([rows[i]["node"] for i in linked], pa.binary()), "b": pa.array([rows[label[i]]["node"] for i in linked], pa.binary())})
@@ -170,7 +182,7 @@ def verified_links(members: DataFrame) -> DataFrame:
         if held:
             yield links(held)
 
-    parts = members.repartition("cell").sortWithinPartitions("cell")
+    parts = members.repartition("cell").sortWithinPartitions("cell", "node")
     return parts.mapInArrow(run, "a binary, b binary")
 
 
