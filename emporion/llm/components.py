@@ -11,25 +11,28 @@ from emporion.llm.storage import written
 def components(links: DataFrame, folder: str, name: str) -> DataFrame:
     """Map every node of ``links`` (a, b) to a label that its component shares.
 
-    Each round joins every node to the neighbour, or itself, with the lowest
-    hash of that round, and contracts the graph; the number of rounds grows with
-    the logarithm of the nodes. Rounds are written, so a lost executor costs
-    one round at most. Returns ``node`` and ``label``; labels are nodes.
+    Each round joins every node to its lowest neighbour, or itself, and contracts
+    the graph. The first round orders nodes by themselves, which ends at once
+    where links lead to the smallest node of a group; later rounds order them by
+    a new hash each, so their number grows with the logarithm of the nodes.
+    Rounds are written, so a lost executor costs one round at most. Returns
+    ``node`` and ``label``; labels are nodes. The result is not yet written.
     """
     links = written(links.where("a <> b").distinct(), folder, f"{name}-links-0")
-    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
+    labels = links.select(F.col("a").alias("node"), F.col("b").alias("label"))
     turn = 0
     while not links.isEmpty():
         turn += 1
-        weight = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("hash"), F.col(c).alias("node"))
+        rank = lambda c: F.struct((F.lit(0) if turn == 1 else F.xxhash64(F.lit(turn), c)).alias("rank"), F.col(c).alias("node"))
         both = links.union(links.select("b", "a"))
         chosen = written(
-            both.groupBy("a").agg(F.min(weight("b")).alias("best"))
-            .select(F.col("a").alias("old"), F.least("best", weight("a"))["node"].alias("new")),
+            both.groupBy("a").agg(F.min(rank("b")).alias("best"))
+            .select(F.col("a").alias("old"), F.least("best", rank("a"))["node"].alias("new")),
             folder, f"{name}-chosen-{turn}")
-        labels = written(
-            labels.join(chosen, F.col("label") == F.col("old"), "left")
-            .select("node", F.coalesce("new", "label").alias("label")), folder, f"{name}-labels-{turn}")
+        if turn == 1:
+            labels = chosen.select(F.col("old").alias("node"), F.col("new").alias("label"))
+        else:
+            labels = labels.join(chosen, F.col("label") == F.col("old"), "left").select("node", F.coalesce("new", "label").alias("label"))
         left = chosen.select(F.col("old").alias("a"), F.col("new").alias("c"))
         right = chosen.select(F.col("old").alias("b"), F.col("new").alias("d"))
         links = written(
