@@ -23,6 +23,18 @@ def test_quoted_fields_empty_text_and_header_only(spark):
     ]
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_columns_are_matched_by_each_files_header(spark, multi_line):
+    folder = tempfile.mkdtemp(prefix="emporion-drop-")
+    # Made-up exports whose columns differ in order and number.
+    _drop(folder, "order a.csv", b"order_id,user_name\no1,u1\n")
+    _drop(folder, "order_b.csv", b'"user_name","note","order_id"\r\nu2,x,o2\r\nu3\r\n')
+    _drop(folder, "order_c.csv", b"order_id\no4\n")
+    rows = scan_csv(spark, folder, ["order_id", "user_name"], multi_line=multi_line).collect()
+    assert sorted((r.file_name[-5], r.order_id, r.user_name) for r in rows) == [
+        ("a", "o1", "u1"), ("b", "", "u3"), ("b", "o2", "u2"), ("c", "o4", None)]
+
+
 def test_invalid_utf8_strict_or_repaired(spark):
     folder = tempfile.mkdtemp(prefix="emporion-drop-")
     # Made-up export with an invalid byte sequence in a city name.
