@@ -62,19 +62,19 @@ def nulls(sessions: DataFrame) -> DataFrame:
 
 def describe(sessions: DataFrame) -> DataFrame:
     """Numeric moments and quartiles, or text cardinality and the most frequent value."""
-    long = _long(sessions, NUMBER_COLUMNS).filter(F.col("value").isNotNull())
+    long = _long(sessions, NUMBER_COLUMNS)
     moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    num = moments.join(exact_quantiles(long, ["column_name"], QUARTILES, ["q25", "q50", "q75"]), "column_name")
+    num = moments.join(exact_quantiles(long, ["column_name"], QUARTILES, ["q25", "q50", "q75"]), "column_name", "left")
     num = num.select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max",
                      F.lit(None).cast("bigint").alias("unique"), F.lit(None).cast("string").alias("top"),
                      F.lit(None).cast("bigint").alias("freq"))
     counts = (sessions.select(*TEXT_COLUMNS).unpivot([], TEXT_COLUMNS, "column_name", "value")
-              .filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy("column_name", "value").agg(F.count("value").alias("n")))
     text = counts.groupBy("column_name").agg(
-        F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"),
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value"))).alias("_top"))
+        F.sum("n").alias("count"), F.count("value").alias("unique"),
+        F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value")))).alias("_top"))
     text = text.select("column_name", F.col("count").cast("bigint"),
                        *[F.lit(None).cast("double").alias(c) for c in ("mean", "std", "min", "q25", "q50", "q75", "max")],
                        F.col("unique").cast("bigint"), F.col("_top.value").alias("top"),
@@ -193,15 +193,16 @@ def drop_collinear(sessions: DataFrame) -> DataFrame:
 
 
 def _quartile_fences(sessions: DataFrame, columns: list[str]) -> DataFrame:
-    long = _long(sessions, columns).filter(F.col("value").isNotNull())
-    q = exact_quantiles(long, ["column_name"], QUARTILES, ["q1", "median", "q3"])
-    return q.withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = exact_quantiles(_long(sessions, columns), ["column_name"], QUARTILES, ["q1", "median", "q3"])
+    # Columns without any value still get a (NULL) entry.
+    every = sessions.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return every.join(q, "column_name", "left").withColumn("iqr", F.col("q3") - F.col("q1"))
 
 
 def box(sessions: DataFrame) -> DataFrame:
     """Quartiles and 1.5 IQR whiskers of the eight retained measures."""
     fences = _quartile_fences(sessions, RETAINED)
-    long = _long(sessions, RETAINED).filter(F.col("value").isNotNull())
+    long = _long(sessions, RETAINED)
     low, high = F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")
     whiskers = long.join(F.broadcast(fences), "column_name").groupBy("column_name").agg(
         F.min(F.when(F.col("value") >= low, F.col("value"))).alias("whisker_low"),
@@ -213,7 +214,7 @@ def box(sessions: DataFrame) -> DataFrame:
 def outliers(sessions: DataFrame) -> DataFrame:
     """Sessions strictly outside the 1.5 IQR fences, and their percent of all sessions."""
     fences = _quartile_fences(sessions, RETAINED)
-    long = _long(sessions, RETAINED).filter(F.col("value").isNotNull())
+    long = _long(sessions, RETAINED)
     outside = (F.col("value") < F.col("q1") - 1.5 * F.col("iqr")) | (F.col("value") > F.col("q3") + 1.5 * F.col("iqr"))
     counts = long.join(F.broadcast(fences), "column_name").groupBy("column_name").agg(
         F.count_if(outside).alias("outliers"))
@@ -224,9 +225,9 @@ def outliers(sessions: DataFrame) -> DataFrame:
 
 def approx_quartiles(sessions: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate quartiles (rank error within 1/accuracy of n) with exact counts."""
-    long = _long(sessions, NUMERIC).filter(F.col("value").isNotNull())
+    long = _long(sessions, NUMERIC)
     agg = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.percentile_approx("value", QUARTILES, accuracy).alias("_q"))
+        F.count("value").alias("count"), F.percentile_approx("value", QUARTILES, accuracy).alias("_q"))
     return agg.select("column_name", "count", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75"])])
 
 

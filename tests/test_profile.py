@@ -26,10 +26,23 @@ def test_approximate_quartiles_are_values_within_rank_bound(spark):
     schema = ", ".join(f"`{c}` double" for c in NUMERIC)
     rows = [tuple(float(v) if c == "ProductRelated_Duration" else None for c in NUMERIC) for v in values]
     out = profile.approx_quartiles(spark.createDataFrame(rows, schema)).collect()
-    assert [r.column_name for r in out] == ["ProductRelated_Duration"]
-    row = out[0]
+    assert sorted(r.column_name for r in out) == sorted(NUMERIC)
+    assert all(r["count"] == 0 and r.q50 is None for r in out if r.column_name != "ProductRelated_Duration")
+    row = next(r for r in out if r.column_name == "ProductRelated_Duration")
     assert row["count"] == n
     ordered = sorted(values)
     for p, q in zip((0.25, 0.5, 0.75), (row.q25, row.q50, row.q75)):
         assert q in ordered
         assert abs(ordered.index(q) - p * n) <= 0.01 * n
+
+
+def test_columns_without_values_keep_their_row(spark):
+    from emporion.plans.sessions import RETAINED
+
+    schema = ", ".join(f"`{c}` double" for c in RETAINED)
+    # Made-up measures: only the first column has values.
+    df = spark.createDataFrame([(v, *[None] * (len(RETAINED) - 1)) for v in (1.0, 2.0, 3.0, 100.0)], schema)
+    box = {r.column_name: r for r in profile.box(df).collect()}
+    assert sorted(box) == sorted(RETAINED)
+    assert box[RETAINED[0]].median == 2.5 and box[RETAINED[1]].median is None and box[RETAINED[1]].whisker_low is None
+    assert {r.column_name: r.outliers for r in profile.outliers(df).collect()} == {c: int(c == RETAINED[0]) for c in RETAINED}
