@@ -33,7 +33,8 @@ class Bm25Index:
     def __init__(self, terms: np.ndarray, owner: np.ndarray, documents: int):
         sizes = np.bincount(owner, minlength=documents)
         width = int(terms.max()) + 1 if len(terms) else 1
-        pairs, times = np.unique(terms.astype(np.int64) * documents + owner, return_counts=True)
+        kind = np.int32 if width * documents < 1 << 31 else np.int64
+        pairs, times = np.unique(terms.astype(kind) * kind(documents) + owner.astype(kind), return_counts=True)
         term, doc = np.divmod(pairs, documents)
         first = np.flatnonzero(np.diff(term, prepend=-1))
         spread = np.diff(first, append=len(term))

@@ -12,8 +12,9 @@ import pyarrow as pa
 
 from emporion.llm.words import gather_ragged, split_chunks, text_blocks
 
-# Distinct chunks in each of the two generations a Python worker remembers, about 120 MB each.
-REMEMBERED_CHUNKS = 600_000
+# Distinct chunks in each of the two generations a Python worker remembers, about 60 MB each.
+REMEMBERED_CHUNKS = 300_000
+PART_BYTES = 1 << 20  # text encoded at once: the arrays this needs are many times its size
 
 
 class ChunkMemory:
@@ -28,7 +29,7 @@ class ChunkMemory:
 
     def lookup(self, distinct: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and length of each chunk's run, and all runs joined."""
-        chunks = distinct.to_pylist()
+        chunks = distinct.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         runs = list(map(self.known.get, chunks))
         new = []
         for i in [i for i, run in enumerate(runs) if run is None]:
@@ -86,7 +87,10 @@ def encoded_blocks(
     for batch in batches:
         keys, at = batch.column(0), 0
         for block in text_blocks(batch.column(1), block_bytes):
-            ids, bounds = memory.encode(block)
-            ids = np.insert(ids, bounds[1:], end_id)
-            yield keys.slice(at, len(block)), ids, bounds + np.arange(len(bounds))
+            parts, sizes = [], [np.zeros(1, np.int64)]
+            for part in text_blocks(block, PART_BYTES):
+                ids, bounds = memory.encode(part)
+                parts.append(np.insert(ids, bounds[1:], end_id))
+                sizes.append(np.diff(bounds) + 1)
+            yield keys.slice(at, len(block)), np.concatenate(parts), np.cumsum(np.concatenate(sizes))
             at += len(block)
