@@ -1,7 +1,8 @@
 """Nearest neighbours by inner product in sharded small-world graphs.
 
-Vectors are dealt into shards of bounded size. Each shard gets a hierarchical
-navigable small-world graph, kept as flat arrays of neighbour numbers in one
+Each distinct vector is indexed once, beside the smallest ids that have it, so
+that copies neither crowd a search nor the links. The vectors are dealt into
+shards of bounded size. Each shard gets a hierarchical navigable small-world graph, kept as flat arrays of neighbour numbers in one
 file: sparse upper layers lead a search near its goal, the full lowest layer
 finishes it. One more coordinate gives all vectors of a shard the same length,
 so that the nearest in the graph has the largest inner product. Queries visit
@@ -20,11 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporion.llm.storage import new_folder, open_file, read_table, write_file, written
+from emporion.llm.words import gather_ragged
 
 SHARD_ROWS = 16_384
 LINKS = 16  # per node; the lowest layer has twice as many
 BEAM = 96
 QUERY_ROWS = 512
+COPY_PARTS = 32  # tasks that share the ids of one vector
 
 
 def beam_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: np.ndarray, width: int, step: int = 4):
@@ -116,19 +119,23 @@ def build_layer(vectors: np.ndarray, size: int, most: int, entries) -> np.ndarra
 
 
 class Graph:
-    """A small-world graph: nodes in falling order of their top layer, so a layer is a prefix of them."""
+    """A small-world graph: nodes in falling order of their top layer, so a layer is a prefix of them.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, layers: list[np.ndarray]):
-        self.ids, self.vectors, self.layers = ids, vectors, layers  # layers from the highest down
+    Node ``i`` stands for the rows ``ids[bounds[i]:bounds[i + 1]]``.
+    """
+
+    def __init__(self, ids: np.ndarray, bounds: np.ndarray, vectors: np.ndarray, layers: list[np.ndarray]):
+        self.ids, self.bounds, self.vectors, self.layers = ids, bounds, vectors, layers  # layers from the highest down
         lengths = np.einsum("nd,nd->n", vectors.astype(np.float64), vectors)
         rest = np.sqrt(np.maximum(lengths.max(initial=0) - lengths, 0))
         self.even = np.concatenate([vectors, rest[:, None]], 1).astype(np.float32)
 
     @classmethod
-    def build(cls, ids: np.ndarray, vectors: np.ndarray, seed: int = 0) -> Graph:
-        levels = np.floor(-np.log(1 - np.random.default_rng(seed).random(len(ids))) / np.log(LINKS)).astype(int)
+    def build(cls, ids: np.ndarray, bounds: np.ndarray, vectors: np.ndarray, seed: int = 0) -> Graph:
+        levels = np.floor(-np.log(1 - np.random.default_rng(seed).random(len(vectors))) / np.log(LINKS)).astype(int)
         order = np.argsort(-levels, kind="stable")
-        graph = cls(ids[order], vectors[order], [])
+        sizes = np.diff(bounds)[order]
+        graph = cls(ids[gather_ragged(bounds[:-1][order], sizes)], np.concatenate([[0], np.cumsum(sizes)]), vectors[order], [])
         for level in range(levels.max(initial=0), -1, -1):
             size = int((levels >= level).sum())
             graph.layers.append(build_layer(graph.even, size, LINKS * (1 + (level == 0)), graph._enter))
@@ -145,19 +152,19 @@ class Graph:
     def search(self, queries: np.ndarray, width: int = BEAM) -> np.ndarray:
         """Places of the nodes nearest to each query, -1 where there are no more."""
         queries = np.concatenate([queries, np.zeros((len(queries), 1), queries.dtype)], 1)
-        if len(self.ids) <= width:
-            return np.tile(np.arange(len(self.ids)), (len(queries), 1))
+        if len(self.vectors) <= width:
+            return np.tile(np.arange(len(self.vectors)), (len(queries), 1))
         return beam_search(self.even, self.layers[-1], queries, self._enter(queries, self.layers[:-1]), width)[0]
 
     def to_bytes(self) -> bytes:
         out = io.BytesIO()
-        np.savez(out, ids=self.ids, vectors=self.vectors, **{f"layer{i}": x.astype(np.int32) for i, x in enumerate(self.layers)})
+        np.savez(out, ids=self.ids, bounds=self.bounds, vectors=self.vectors, **{f"layer{i}": x.astype(np.int32) for i, x in enumerate(self.layers)})
         return out.getvalue()
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Graph:
         with np.load(io.BytesIO(data)) as file:
-            return cls(file["ids"], file["vectors"], [file[f"layer{i}"] for i in range(len(file.files) - 2)])
+            return cls(file["ids"], file["bounds"], file["vectors"], [file[f"layer{i}"] for i in range(len(file.files) - 3)])
 
 
 @functools.lru_cache(maxsize=1)
@@ -177,8 +184,24 @@ def matrix(column: pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1)
 
 
+def distinct_vectors(rows: DataFrame, most: int) -> DataFrame:
+    """Each distinct vector of ``rows`` (id, vector) with its ``most`` smallest ids.
+
+    ``owners`` lists them in order as (id, copies), where copies counts the rows
+    that repeat an id, up to ``most``. ``mark`` is a hash of the vector. A common
+    vector is shared by several tasks, and each passes on ``most`` ids only.
+    """
+    part = F.pmod(F.xxhash64("id"), F.lit(COPY_PARTS)).alias("part")
+    single = rows.groupBy(F.xxhash64("vector").alias("mark"), "vector", part, "id").agg(F.least(F.count(F.lit(1)), F.lit(most)).alias("copies"))
+    smallest = Window.partitionBy("mark", "vector", "part").orderBy("id")
+    few = single.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= most)
+    parts = few.groupBy("mark", "vector", "part").agg(F.collect_list(F.struct("id", "copies")).alias("own"))
+    owners = F.slice(F.array_sort(F.flatten(F.collect_list("own"))), 1, most)
+    return parts.groupBy("mark", "vector").agg(owners.alias("owners"))
+
+
 def build_graphs(rows: DataFrame, folder: str, shards: int) -> DataFrame:
-    """Write one graph file per shard of ``rows`` (id, vector); returns ``shard`` and ``path``."""
+    """Write one graph file per shard of ``rows`` (mark, vector, owners); returns ``shard`` and ``path``."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, list[pa.RecordBatch]] = {}
@@ -187,14 +210,20 @@ def build_graphs(rows: DataFrame, folder: str, shards: int) -> DataFrame:
                 parts.setdefault(int(shard), []).append(batch.filter(pa.array(batch.column(0).to_numpy() == shard)))
         for shard, held in parts.items():
             table = pa.Table.from_batches(held).combine_chunks()
-            ids = table.column("id").to_numpy()
-            order = np.argsort(ids, kind="stable")
-            graph = Graph.build(ids[order], matrix(table.column("vector").combine_chunks())[order])
+            owners = table.column("owners").combine_chunks()
+            ids, copies = (x.to_numpy(zero_copy_only=False) for x in owners.flatten().flatten())
+            bounds = np.concatenate([[0], np.cumsum(copies)])[np.concatenate([[0], np.cumsum(owners.value_lengths().to_numpy())])]
+            ids = np.repeat(ids, copies)
+            order = np.argsort(ids[bounds[:-1]], kind="stable")
+            sizes = np.diff(bounds)[order]
+            graph = Graph.build(
+                ids[gather_ragged(bounds[:-1][order], sizes)], np.concatenate([[0], np.cumsum(sizes)]),
+                matrix(table.column("vector").combine_chunks())[order])
             path = f"{folder}/graphs/{shard:06d}.npz"
             write_file(path, graph.to_bytes())
             yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "path": [path]})
 
-    dealt = rows.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), "id", "vector")
+    dealt = rows.select(F.pmod("mark", F.lit(shards)).cast("int").alias("shard"), "vector", "owners")
     return written(dealt.repartition(shards, "shard").mapInArrow(build, "shard int, path string"), folder, "graphs-list")
 
 
@@ -210,8 +239,10 @@ def nearest(rows: DataFrame, queries: Column, folder: str, key: str, vector: str
         F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), queries.alias("asks"))
     common = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     rows = written(rows.where(F.size("vector") == (common["length"] if common else 0)), folder, "vectors")
-    shards = max(1, -(-rows.count() // shard_rows))
-    graphs = build_graphs(rows, folder, shards)
+    # One more id than asked for, as a row is no neighbour of its own.
+    vectors = written(distinct_vectors(rows, k + 1), folder, "distinct")
+    shards = max(1, -(-vectors.count() // shard_rows))
+    graphs = build_graphs(vectors, folder, shards)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,12 +256,16 @@ def nearest(rows: DataFrame, queries: Column, folder: str, key: str, vector: str
     def answer(graph: Graph, asking: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
         found = graph.search(vectors, max(BEAM, 2 * k))
         score = np.einsum("qkd,qd->qk", graph.vectors[found].astype(np.float64), vectors.astype(np.float64))
-        other = graph.ids[found]
-        good = (found >= 0) & (other != asking[:, None])
-        rank = np.lexsort((other, -np.where(good, score, -np.inf)), axis=1)[:, :k]
-        score, other, good = (np.take_along_axis(x, rank, 1) for x in (score, other, good))
-        return pa.RecordBatch.from_pydict({
-            "query_id": np.repeat(asking, good.sum(axis=1)), "vec_id": other[good], "score": score[good]})
+        query, place = np.nonzero(found >= 0)
+        node, score = found[query, place], score[query, place]
+        sizes = np.diff(graph.bounds)[node]
+        query, score, other = np.repeat(query, sizes), np.repeat(score, sizes), graph.ids[gather_ragged(graph.bounds[node], sizes)]
+        good = other != asking[query]
+        query, score, other = query[good], score[good], other[good]
+        order = np.lexsort((other, -score, query))
+        query, score, other = query[order], score[order], other[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return pa.RecordBatch.from_pydict({"query_id": asking[query[best]], "vec_id": other[best], "score": score[best]})
 
     # Every query meets every shard; rows of one shard are dealt to as many tasks as there are blocks of queries.
     every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))

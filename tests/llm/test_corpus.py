@@ -125,6 +125,24 @@ def test_nearest_by_inner_product(spark, tmp_path):
     assert all(abs(r.score - exact[r.query_id, r.vec_id]) < 1e-9 for r in got)
 
 
+def test_nearest_among_many_equal_vectors(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(900, 16)).astype(np.float32)
+    vectors[rng.permutation(900)[:400]] = 3 * vectors[0]
+    vectors[0] = vectors[20] = 2 * vectors[0]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    rows += [rows[0]] * 30  # a row delivered again and again must not hide the others with its vector
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
+    asks = frame.vec_id.isin(20, 40, 60, 80, 100)
+    got = neighbours.nearest(frame, asks, str(tmp_path), "vec_id", "embedding", 20, shard_rows=1000).collect()
+    ids = np.array([i for i, _ in rows])
+    for q in (20, 40, 60, 80, 100):
+        exact = vectors[ids].astype(float) @ vectors[q].astype(float)
+        want = [int(ids[i]) for i in np.lexsort((ids, -exact)) if ids[i] != q][:20]
+        found = [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q]
+        assert len(found) == 20 and sum((collections.Counter(found) & collections.Counter(want)).values()) >= 18
+
+
 def test_toxicity_learns_words_and_ignores_language(spark):
     rng = np.random.default_rng(6)
     # Made-up texts; "vile" and "awful" stand in for toxic words.
