@@ -52,8 +52,8 @@ def columns() -> list[tuple[int, int]]:
     return [(width, place) for width in WIDTHS for place in range(width)]
 
 
-def pool(responses: np.ndarray, bounds: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Highest response of each filter in each text, and where it starts (-1: text too short)."""
+def pool(responses: np.ndarray, bounds: np.ndarray, bias: np.ndarray, places: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Highest response of each filter in each text, and with ``places`` where it starts (-1: text too short)."""
     texts, total = len(bounds) - 1, int(bounds[-1])
     best = np.full((texts, len(WIDTHS) * FILTERS), -np.inf, np.float32)
     place = np.full(best.shape, -1)
@@ -68,8 +68,9 @@ def pool(responses: np.ndarray, bounds: np.ndarray, bias: np.ndarray) -> tuple[n
         group += width
         if len(filled):
             best[filled, own] = np.maximum.reduceat(value, bounds[:-1][filled], axis=0)
+        if len(filled) and places:
             text = np.repeat(np.arange(texts), np.diff(bounds))
-            at, column = np.nonzero((value == best[text, own]) & np.isfinite(value)) if total < 1 << 17 else (np.zeros(0, int),) * 2
+            at, column = np.nonzero((value == best[text, own]) & np.isfinite(value))
             place[text[at][::-1], number * FILTERS + column[::-1]] = at[::-1]  # the first of equals is written last
     return np.where(np.isfinite(best), best + bias, 0.0), place
 
@@ -96,7 +97,7 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, share: float, seed: int =
         chosen = rng.integers(0, len(coded), BATCH)
         parts = [coded[i][rng.random(len(coded[i])) >= DROPPED_WORDS] for i in chosen]
         ids, bounds = np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-        pooled, place = pool(embed[ids] @ kernel, bounds, bias)
+        pooled, place = pool(embed[ids] @ kernel, bounds, bias, places=True)
         active = np.maximum(pooled, 0)
         error = (1 / (1 + np.exp(-(active @ out + shift))) - toxic[chosen]) / BATCH
         back = error[:, None] * out * (pooled > 0) * (place >= 0)
@@ -128,7 +129,7 @@ def score(block: pa.Array, model: Model) -> np.ndarray:
     """The toxicity of each text of a block, 0 to 1."""
     words = split_words(block, LETTERS)
     ids = word_ids(hash_words(words.distinct), model.known)[words.code]
-    pooled, _ = pool(model.table[ids], words.first, model.bias)
+    pooled, _ = pool(model.table[ids], words.first, model.bias, places=False)
     return 1 / (1 + np.exp(-(np.maximum(pooled, 0).astype(np.float64) @ model.out + model.shift)))
 
 
@@ -175,7 +176,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str, text: str, language: str,
     model = train([t for t, l in zip(texts, learn) if l], toxic[learn], share)
     held = np.flatnonzero(~learn)
     ids = [word_ids(texts[i], model.known) for i in held]
-    pooled, _ = pool(model.table[np.concatenate(ids)], np.concatenate([[0], np.cumsum([len(i) for i in ids])]), model.bias)
+    pooled, _ = pool(model.table[np.concatenate(ids)], np.concatenate([[0], np.cumsum([len(i) for i in ids])]), model.bias, places=False)
     scores = 1 / (1 + np.exp(-(np.maximum(pooled, 0) @ model.out + model.shift)))
     thresholds = {}
     for name in {r["language"] for r in rows} - {None}:

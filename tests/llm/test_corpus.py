@@ -143,6 +143,14 @@ def test_nearest_among_many_equal_vectors(spark, tmp_path):
         assert len(found) == 20 and sum((collections.Counter(found) & collections.Counter(want)).values()) >= 18
 
 
+def test_toxicity_filters_learn_from_long_texts(monkeypatch):
+    monkeypatch.setattr(toxicity, "STEPS", 1)
+    texts = [np.arange(20_000, dtype=np.uint64) % 50 + i % 2 for i in range(10)]
+    marks = np.arange(10, dtype=np.float32) % 2
+    after_one = toxicity.train(texts, marks, 0.5)
+    assert after_one.bias.any()  # it starts at zero and moves only with the filters
+
+
 def test_toxicity_learns_words_and_ignores_language(spark):
     rng = np.random.default_rng(6)
     # Made-up texts; "vile" and "awful" stand in for toxic words.
