@@ -25,7 +25,7 @@ def without(docs: DataFrame, dropped: DataFrame, folder: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that score as toxic and pass their language's threshold."""
-    marked = toxicity(docs, read_table(spark, folder, "labels"))
+    marked = toxicity(docs.select("doc_id", "lang", "text"), read_table(spark, folder, "labels"))
     return without(docs, marked.where("toxic"), new_folder(spark, "drop_toxic"))
 
 

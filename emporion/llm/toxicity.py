@@ -4,7 +4,7 @@ Words become hashed embeddings; filters one, two and three words wide run over
 the whole text; each filter's highest response (max pooling) feeds a logistic
 output. As pooling picks single places, only those carry gradients. A score
 depends on the text alone. Thresholds are then calibrated for each language on
-labelled rows that training left out.
+all labelled rows that training left out.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporion.llm.storage import new_folder, read_table
+from emporion.llm.storage import new_folder, read_table, written
 from emporion.llm.words import LETTERS, hash_words, split_words, text_blocks
 
 SAMPLE_PER_LABEL = 3000  # labelled texts at most, of each label, that the model learns from
@@ -151,42 +151,56 @@ def word_hashes(texts: DataFrame, text: str) -> DataFrame:
     return texts.select(*others, text).mapInArrow(run, f"{kinds}, words binary")
 
 
-def fit(docs: DataFrame, labels: DataFrame, key: str, text: str, language: str, label: str) -> tuple[Model, dict[str, float]]:
-    """Learn from a sample of labelled rows; returns the model and a threshold for each language.
+def fit(docs: DataFrame, labels: DataFrame, folder: str) -> tuple[Model, DataFrame]:
+    """Learn from a sample of labelled rows; returns the model and the doc_ids it learned from.
 
     At most ``SAMPLE_PER_LABEL`` rows of each label are read, chosen by a hash
-    of their keys. A fifth of them only calibrates the thresholds: a language's
-    is the lowest score from which on its rows are toxic as often as
-    ``PRECISION`` says, and at least ``TOXIC_SCORE``, which also serves
-    languages with too few rows. Without labels every text scores alike, low.
+    of their keys from four fifths of ``labels``, so that rows for calibration
+    remain in small tables too. Without labels every text scores alike, low.
     """
-    labels = labels.where(f"`{label}` in (0, 1) and `{key}` is not null").select(F.col(key), F.col(label).cast("int").alias("toxic")).distinct()
     totals = dict(labels.groupBy("toxic").count().collect())
-    pick = [labels.where(F.col("toxic") == v).orderBy(F.xxhash64(key), key).limit(SAMPLE_PER_LABEL) for v in (0, 1)]
+    open_rows = labels.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) > 0)
+    pick = [open_rows.where(F.col("toxic") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_LABEL) for v in (0, 1)]
+    picked = written(pick[0].union(pick[1]), folder, "picked")
     # Bounded by SAMPLE_PER_LABEL, so every task can hold it.
-    sample = docs.select(key, F.col(language).alias("language"), text).join(F.broadcast(pick[0].union(pick[1])), key)
-    rows = word_hashes(sample, text).orderBy(key).collect()
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    rows = word_hashes(sample, "text").orderBy("doc_id").collect()
     texts = [np.frombuffer(r["words"], np.uint64) for r in rows]
     toxic = np.array([r["toxic"] for r in rows], np.float32)
     share = totals.get(1, 0) / max(1, sum(totals.values()))
     if not len(rows) or not 0 < toxic.sum() < len(rows) or not any(map(len, texts)):
         width = len(WIDTHS) * FILTERS
-        return Model(np.zeros(0, np.uint64), np.zeros((1, len(columns()) * FILTERS), np.float32), np.zeros(width), np.zeros(width), -3.0), {}
-    learn = np.arange(len(rows)) % 5 > 0
-    model = train([t for t, l in zip(texts, learn) if l], toxic[learn], share)
-    held = np.flatnonzero(~learn)
-    ids = [word_ids(texts[i], model.known) for i in held]
-    pooled, _ = pool(model.table[np.concatenate(ids)], np.concatenate([[0], np.cumsum([len(i) for i in ids])]), model.bias, places=False)
-    scores = 1 / (1 + np.exp(-(np.maximum(pooled, 0) @ model.out + model.shift)))
-    thresholds = {}
-    for name in {r["language"] for r in rows} - {None}:
-        own = np.array([rows[i]["language"] == name for i in held])
-        order = np.argsort(-scores[own])
-        right = np.cumsum(toxic[held][own][order]) / np.arange(1, len(order) + 1)
-        good = np.flatnonzero(right >= PRECISION)
-        if len(good) and good[-1] >= 4:
-            thresholds[name] = max(TOXIC_SCORE, float(scores[own][order][good[-1]]))
-    return model, thresholds
+        model = Model(np.zeros(0, np.uint64), np.zeros((1, len(columns()) * FILTERS), np.float32), np.zeros(width), np.zeros(width), -3.0)
+    else:
+        model = train(texts, toxic, share)
+    return model, picked.select("doc_id").distinct()
+
+
+def language_thresholds(scored: DataFrame, labels: DataFrame, learned: DataFrame) -> DataFrame:
+    """The threshold (``least``) of each language of ``scored`` (doc_id, lang, score).
+
+    It is the lowest score, from ``TOXIC_SCORE`` on, from which on the language's
+    rows are toxic as often as ``PRECISION`` says; where none is, the score from
+    which on they are so most often. All labelled rows count but those in
+    ``learned``. As learning takes more of one label than of the other, the rest
+    is weighted to the shares that the labels have in all rows of the language.
+    Languages with fewer than five rows above ``TOXIC_SCORE`` get no threshold.
+    """
+    rows = scored.join(labels, "doc_id").join(F.broadcast(learned.withColumn("learned", F.lit(1))), "doc_id", "left")
+    odds = F.ln("score") - F.ln(F.greatest(1 - F.col("score"), F.lit(1e-15)))
+    rest = F.col("learned").isNull().cast("long")
+    bins = rows.groupBy("lang", F.when(F.col("score") >= TOXIC_SCORE, F.floor(odds * 32)).alias("bin")).agg(
+        F.min("score").alias("low"),
+        *(F.sum((F.col("toxic") == v).cast("long")).alias(f"all{v}") for v in (0, 1)),
+        *(F.sum((F.col("toxic") == v).cast("long") * rest).alias(f"rest{v}") for v in (0, 1)))
+    whole = Window.partitionBy("lang")
+    above = whole.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    clean, toxic = (
+        F.sum(f"rest{v}").over(above) * F.coalesce(F.try_divide(F.sum(f"all{v}").over(whole), F.sum(f"rest{v}").over(whole)), F.lit(0.0)) for v in (0, 1))
+    steps = bins.select("lang", "bin", "low", F.sum(F.col("rest0") + F.col("rest1")).over(above).alias("seen"), F.try_divide(toxic, clean + toxic).alias("right"))
+    steps = steps.where("bin is not null and seen >= 5 and lang is not null")
+    enough = F.min(F.when(F.col("right") >= PRECISION, F.col("low")))
+    return steps.groupBy("lang").agg(F.coalesce(enough, F.max_by("low", F.struct("right", -F.col("bin")))).alias("least"))
 
 
 @functools.lru_cache(maxsize=1)
@@ -216,20 +230,22 @@ def held_out(key: str):
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document (doc_id, text, lang) after learning from ``labels`` (doc_id, toxic).
 
-    Returns doc_id, ``held_out``, ``score``, ``predicted`` (score of 0.7 or
-    more), and by the language's own threshold ``toxic``.
+    Returns the columns of ``docs`` but text and lang, then ``held_out``,
+    ``score``, ``predicted`` (score of 0.7 or more), and by the language's own
+    threshold ``toxic``. Held-out rows shape neither the model nor thresholds.
     """
-    model, thresholds = fit(docs, labels.where(~held_out("doc_id")), "doc_id", "text", "lang", "toxic")
-    scored = score_texts(docs.select("doc_id", "lang", "text"), model, "text")
-    limit = F.lit(TOXIC_SCORE)
-    for name, value in sorted(thresholds.items()):
-        limit = F.when(F.col("lang") == name, value).otherwise(limit)
-    return scored.select(
-        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
-        (F.col("score") >= limit).alias("toxic"))
+    folder = new_folder(docs.sparkSession, "toxicity")
+    labels = labels.where("toxic in (0, 1) and doc_id is not null").where(~held_out("doc_id"))
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    model, learned = fit(docs, labels, folder)
+    scored = written(score_texts(docs, model, "text"), folder, "scored")
+    limits = written(language_thresholds(scored.select("doc_id", "lang", "score"), labels, learned), folder, "thresholds")
+    others = [c for c in docs.columns if c not in ("text", "lang")]
+    return scored.join(F.broadcast(limits), "lang", "left").select(
+        *others, held_out("doc_id").alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        (F.col("score") >= F.coalesce("least", F.lit(TOXIC_SCORE))).alias("toxic"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document."""
-    new_folder(spark, "toxicity")
-    return toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return toxicity(read_table(spark, folder, "documents").select("doc_id", "lang", "text"), read_table(spark, folder, "labels"))

@@ -171,6 +171,16 @@ def test_toxicity_learns_words_and_ignores_language(spark):
     assert toxicity.toxicity(docs, marks.limit(0)).where("predicted = 1").count() == 0
 
 
+def test_thresholds_hold_at_the_true_share_of_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_LABEL", 60)
+    monkeypatch.setattr(toxicity, "score_texts", lambda docs, model, text: docs.selectExpr("doc_id", "lang", "cast(text as double) score"))
+    # Made-up scores in place of texts: at 0.8 a tenth of the rows is toxic, at 0.95 all are.
+    rows = [(i, "0.95" if i % 20 == 0 else "0.8" if i % 2 else "0.1", "en", int(i % 20 in (0, 1))) for i in range(4000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    got = toxicity.toxicity(frame.select("doc_id", "lang", "text"), frame.select("doc_id", "toxic"))
+    assert {(r.score, r.toxic) for r in got.distinct().collect()} == {(0.95, True), (0.8, False), (0.1, False)}
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(1, "http://a", "<p>é</p>"), (2, None, None), (3, "http://c\r\n", ""), (4, "u", "<p>é</p>"), (5, "u", "x\r\n\r\ny"), (None, "u", "z")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
