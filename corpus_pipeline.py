@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame. ``folder``
 holds the tables ``documents`` and ``labels``. All stages but the last return
 the columns of ``docs``; the last returns the pieces of training sequences.
+Each row is judged alone, also where its doc_id is null or repeated.
 """
 
 from __future__ import annotations
@@ -18,27 +19,48 @@ from emporion.llm.tokens import read_text, tokenizer_file
 from emporion.llm.toxicity import toxicity
 
 
+ROW = "_row"
+
+
+def numbered(docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with an id of its own for each row, as doc_id may be null or repeated; written, so that the ids stay."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), folder, "numbered")
+
+
 def without(docs: DataFrame, dropped: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not in ``dropped``, which is broadcast if it is small."""
-    return docs.join(written(dropped.select("doc_id").distinct(), folder, "dropped"), "doc_id", "left_anti").select(docs.columns)
+    """The numbered rows of ``docs`` that are not in ``dropped``, which is broadcast if it is small."""
+    return docs.join(written(dropped.select(ROW), folder, "dropped"), ROW, "left_anti").drop(ROW)
+
+
+def all_but_first(docs: DataFrame, groups: DataFrame, group: str, folder: str) -> DataFrame:
+    """The rows of each group but the one with the smallest doc_id; null ids come last."""
+    members = written(groups.select(ROW, group).join(docs.select(ROW, "doc_id"), ROW), folder, "members")
+    first = members.groupBy(group).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    return members.join(first.select(f"first.{ROW}"), ROW, "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that score as toxic and pass their language's threshold."""
-    marked = toxicity(docs.select("doc_id", "lang", "text"), read_table(spark, folder, "labels"))
-    return without(docs, marked.where("toxic"), new_folder(spark, "drop_toxic"))
+    """Drop each row that scores as toxic and passes its language's threshold."""
+    own = new_folder(spark, "drop_toxic")
+    docs = numbered(docs, own)
+    marked = toxicity(docs.select(ROW, "doc_id", "lang", "text"), read_table(spark, folder, "labels"))
+    return without(docs, marked.where("toxic"), own)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of those with equal texts."""
+    """Keep one row of those with equal texts: the one with the smallest doc_id."""
     own = new_folder(spark, "drop_copies")
-    return without(docs, exact_groups(docs, own, "doc_id", "text").where("not kept"), own)
+    docs = numbered(docs, own)
+    groups = exact_groups(docs, own, ROW, "text").where("group_size > 1")
+    return without(docs, all_but_first(docs, groups, "keep_id", own), own)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each class of near-duplicates."""
+    """Keep one row of each class of near-duplicates: the one with the smallest doc_id."""
     own = new_folder(spark, "drop_near_copies")
-    return without(docs, near_classes(docs, own, "doc_id", "text").where("doc_id <> class_id"), own)
+    docs = numbered(docs, own)
+    classes = near_classes(docs, own, ROW, "text").where("class_size > 1")
+    return without(docs, all_but_first(docs, classes, "class_id", own), own)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
