@@ -107,3 +107,18 @@ def test_neighbours_share_a_sequence():
     pieces = packing.pack(ids, bounds, window=24)
     for sequence in np.unique(pieces[:, 3]):
         assert len(set(pieces[pieces[:, 3] == sequence, 0] % 3)) == 1
+
+
+def test_related_documents_meet_across_partitions(spark):
+    # Made-up texts: each partition holds one document of every topic.
+    topics = "river music engine garden doctor market planet window horse bread paper ocean".split()
+    rows = [(100 * part + i, f" {word}" * 20 + " the and of") for part in range(4) for i, word in enumerate(topics)] + [(None, None)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id long, text string")
+    got = packing.pack_documents(docs, read_text(tokenizer_file("byte_bpe_50k.json")), "doc_id", "text", window=48).collect()
+    assert {r.doc_id for r in got} == {i for i, _ in rows}
+    assert sum(r.length for r in got) == 48 * 24 + 1
+    held = {}
+    for r in got:
+        if r.doc_id is not None:
+            held.setdefault(r.sequence_id, set()).add(r.doc_id % 100)
+    assert sum(len(x) == 1 for x in held.values()) >= len(held) / 2
