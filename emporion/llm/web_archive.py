@@ -1,7 +1,7 @@
 """Web archives packaged as ZIP files, read record by record in place.
 
-A package holds a WARC file and its index as stored (not compressed) members;
-each WARC record is compressed on its own. The reader parses the ZIP directory,
+A package holds WARC files below archive/ and their indexes below indexes/ as
+stored (not compressed) members; each WARC record is compressed on its own. The reader parses the ZIP directory,
 ZIP64 included, learns from the index where records lie, and reads just those
 bytes. Nothing is unpacked to disk.
 """
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from emporion.llm.storage import new_folder, open_file, read_table, write_file, written
 
-DATA, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
+ARCHIVES, INDEXES = "archive/", "indexes/"
+DATA, INDEX = "data.warc.gz", "index.jsonl"  # in packages written here
 PACKAGE_BYTES = 32 << 20
 DATE = "1970-01-01T00:00:00Z"
 
@@ -61,12 +62,12 @@ def package(records: list[bytes]) -> bytes:
     """A ZIP package of compressed records and the index that locates them."""
     at, lines = 0, []
     for r in records:
-        lines.append(json.dumps({"offset": at, "length": len(r)}))
+        lines.append(json.dumps({"filename": DATA, "offset": at, "length": len(r)}))
         at += len(r)
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as file:
-        file.writestr(zipfile.ZipInfo(DATA), b"".join(records))
-        file.writestr(zipfile.ZipInfo(INDEX), "\n".join(lines))
+        file.writestr(zipfile.ZipInfo(ARCHIVES + DATA), b"".join(records))
+        file.writestr(zipfile.ZipInfo(INDEXES + INDEX), "\n".join(lines))
     return out.getvalue()
 
 
@@ -112,14 +113,25 @@ def members(file, size: int) -> dict[str, tuple[int, int]]:
 
 
 def read_package(file, size: int) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and payload of every record, each read from its own range."""
-    found = members(file, size)
-    index_at, index_size = found[INDEX]
-    file.seek(index_at)
-    for line in file.read(index_size).splitlines():
-        place = json.loads(line)
-        file.seek(found[DATA][0] + place["offset"])
-        yield parse_record(file.read(place["length"]))
+    """Headers and payload of every record of all archives, each read from its own range.
+
+    Records that several indexes list are read once. An archive that no index
+    lists, or a listed one that is not stored, is an error.
+    """
+    found, places = members(file, size), {}
+    for name, (at, length) in found.items():
+        if name.startswith(INDEXES):
+            file.seek(at)
+            for line in file.read(length).splitlines():
+                place = json.loads(line)
+                places[ARCHIVES + place["filename"], int(place["offset"])] = int(place["length"])
+    listed = {name for name, _ in places}
+    held = {name for name, (_, length) in found.items() if name.startswith(ARCHIVES) and length}
+    if listed != held:
+        raise ValueError(f"archives and indexes of the package differ: {sorted(listed ^ held)}")
+    for (name, offset), length in places.items():
+        file.seek(found[name][0] + offset)
+        yield parse_record(file.read(length))
 
 
 def write_packages(pages: DataFrame, folder: str, key: str, url: str, body: str, least_bytes: int = 0) -> DataFrame:

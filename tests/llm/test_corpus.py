@@ -4,6 +4,7 @@ import base64
 import collections
 import hashlib
 import io
+import json
 import re
 import zipfile
 
@@ -198,3 +199,14 @@ def test_zip64_directory_is_read(monkeypatch):
     data = web_archive.package([web_archive.record(i, "u", b"body %d" % i, None) for i in range(5)])
     assert b"PK\x06\x06" in data
     assert [p for _, p in web_archive.read_package(io.BytesIO(data), len(data))] == [b"body %d" % i for i in range(5)]
+
+
+def test_all_archives_of_a_package_are_read():
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as file:
+        for name in ("a.warc.gz", "b.warc.gz"):
+            raw = web_archive.record(1, "u", name.encode(), None)
+            file.writestr(f"archive/{name}", raw)
+            file.writestr(f"indexes/{name}.jsonl", json.dumps({"filename": name, "offset": 0, "length": len(raw)}))
+    data = out.getvalue()
+    assert [p for _, p in web_archive.read_package(io.BytesIO(data), len(data))] == [b"a.warc.gz", b"b.warc.gz"]
