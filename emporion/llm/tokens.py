@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import functools
+import itertools
+import json
 import os
-from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,7 +15,9 @@ from emporion.llm.words import gather_ragged, split_chunks, text_blocks
 
 # Distinct chunks in each of the two generations a Python worker remembers, about 60 MB each.
 REMEMBERED_CHUNKS = 300_000
-PART_BYTES = 1 << 20  # text encoded at once: the arrays this needs are many times its size
+REMEMBERED_IDS = 300_000  # distinct chunks remembered with their token ids
+JOINED_CHUNKS = 200  # new chunks encoded as one text
+PART_BYTES = 2 << 20  # text encoded at once: the arrays this needs are many times its size
 
 
 class ChunkMemory:
@@ -54,19 +57,76 @@ class ChunkMemory:
         return numbers, np.concatenate([[0], np.cumsum(per_chunk)])[chunks.first]
 
 
-@functools.lru_cache(maxsize=2)
-def id_memory(tokenizer_json: str) -> ChunkMemory:
-    """Token ids by the tokenizers library, without added special tokens; one per worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-    from tokenizers import Tokenizer
+def token_lengths(tokenizer_json: str) -> np.ndarray:
+    """The UTF-8 bytes that each id of a byte-level vocabulary stands for."""
+    tokenizer = json.loads(tokenizer_json)
+    sizes = {i: len(token) for token, i in tokenizer["model"]["vocab"].items()}  # a letter per byte
+    sizes |= {t["id"]: len(t["content"].encode()) for t in tokenizer.get("added_tokens") or []}
+    length = np.zeros(max(sizes) + 1, np.int64)
+    length[list(sizes)] = list(sizes.values())
+    return length
+
+
+class IdMemory(ChunkMemory):
+    """Token ids by the tokenizers library, without added special tokens.
+
+    The ids of all remembered chunks lie in one array. A full memory keeps
+    what the last block used, which holds the frequent chunks.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.length = Tokenizer.from_str(tokenizer_json), token_lengths(tokenizer_json)
+        self.remember({}, np.zeros(0, np.int64), np.zeros(0, np.uint32))
+
+    def remember(self, place: dict[bytes, int], sizes: np.ndarray, ids: np.ndarray) -> None:
+        self.place, self.sizes, self.ids = place, sizes, ids
+
+    def compute(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each chunk, and the ids joined.
+
+        The library takes long texts much faster than single chunks. Chunks that begin with a
+        blank and end visibly split alike alone and in a row, so those are joined; the others
+        are texts of their own. The lengths of the tokens then tell whose they are.
+        """
+        texts, row = [], []
+        for chunk in chunks:
+            if chunk[0] in b" \n" and chunk[-1] > 0x20 and (chunk[-1] < 0x80 or 0xC2 < chunk[-2] < 0xE0):
+                row.append(chunk)
+                if len(row) < JOINED_CHUNKS:
+                    continue
+                chunk = b""
+            texts += [b"".join(row), chunk]
+            row = []
+        texts.append(b"".join(row))
+        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        ends = np.searchsorted(np.cumsum(self.length[ids]), np.cumsum(np.fromiter(map(len, chunks), np.int64)), side="right")
+        return np.diff(ends, prepend=0), ids
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+    def lookup(self, distinct: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        chunks = distinct.to_numpy(zero_copy_only=False)
+        at = np.fromiter(map(self.place.get, chunks, itertools.repeat(-1)), np.int64, len(chunks))
+        missing, known = np.flatnonzero(at < 0), len(self.place)
+        new = chunks[missing].tolist()
+        sizes, ids = self.compute(new)
+        at[missing] = np.arange(known, known + len(new))
+        self.place.update(zip(new, range(known, known + len(new))))
+        self.remember(self.place, np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids]))
+        starts, lengths = (np.cumsum(self.sizes) - self.sizes)[at], self.sizes[at]
+        if len(self.place) <= REMEMBERED_IDS:
+            return starts, lengths, self.ids
+        used = self.ids[gather_ragged(starts, lengths)]
+        self.remember(dict(zip(chunks.tolist(), range(len(chunks)))), lengths, used)
+        return np.cumsum(lengths) - lengths, lengths, used
 
-    def compute(chunks: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([c.decode() for c in chunks], add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
 
-    return ChunkMemory(compute)
+@functools.lru_cache(maxsize=2)
+def id_memory(tokenizer_json: str) -> IdMemory:
+    """One memory per Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+    return IdMemory(tokenizer_json)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from emporion.llm import packing, token_counts, token_files, unigram
+from emporion.llm import packing, token_counts, token_files, tokens, unigram
 from emporion.llm.tokens import id_memory, read_text, tokenizer_file
 from emporion.llm.words import text_blocks
 
@@ -34,6 +34,22 @@ def test_ids_equal_the_library():
     assert encoded(id_memory(vocabulary)) == [library.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
+def test_ids_of_joined_chunks_equal_the_library():
+    vocabulary = read_text(tokenizer_file("byte_bpe_50k.json"))
+    library = Tokenizer.from_str(vocabulary)
+    ends = ["é", "ß", "я", "\u00a0", "\u2003", "\u0085", "\u3000", "語", "😀", "", " ", "\n", "!", "9", "<|endoftext|>"]
+    texts = [" ".join(f"w{i}{a}" for i in range(k)) + f"{b}\n{a}{b} {b}" for k, a in enumerate(ends) for b in ends]
+    assert encoded(id_memory(vocabulary), texts) == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_full_memory_keeps_ids(monkeypatch):
+    vocabulary = read_text(tokenizer_file("byte_bpe_50k.json"))
+    library = Tokenizer.from_str(vocabulary)
+    monkeypatch.setattr(tokens, "REMEMBERED_IDS", 50)
+    texts = [" ".join(f"word{i * j}" for i in range(60)) for j in range(30)]
+    assert encoded(tokens.IdMemory(vocabulary), texts) == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_counts_equal_the_library(spark):
     vocabulary = read_text(tokenizer_file("word_bpe_49k.json"))
     library = Tokenizer.from_str(vocabulary)
