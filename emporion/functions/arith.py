@@ -10,7 +10,8 @@ def round_ratio(num: Column, den: Column, out_type: str = "decimal(10,2)") -> Co
     """``num / den`` rounded half up to 2 places, computed on integers.
 
     Avoids binary floating point: ``floor((200|n| + d) / 2d)`` hundredths with
-    the sign of ``n``. NULL when ``den`` is 0 or NULL.
+    the sign of ``n``. NULL when ``den`` is 0 or NULL,
+    or when the value does not fit ``out_type``.
     """
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
@@ -18,7 +19,7 @@ def round_ratio(num: Column, den: Column, out_type: str = "decimal(10,2)") -> Co
     doubled = F.abs(n) * 200 + d
     hundredths = ((doubled - doubled % (d * 2)) / (d * 2)).cast("decimal(38,0)")
     value = (F.signum(n).cast("decimal(38,0)") * hundredths / F.lit(100).cast("decimal(38,0)"))
-    return F.when(d > 0, value.cast(out_type))
+    return F.when(d > 0, value.try_cast(out_type))
 
 
 def whole_hours(start: Column | str, end: Column | str) -> Column:

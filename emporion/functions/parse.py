@@ -69,9 +69,9 @@ def parse_int(c: Column | str) -> Column:
 
 
 def strict_int_error(c: Column | str) -> Column:
-    """True where a strict integer load would reject non-empty text."""
+    """True where a strict integer load would reject non-empty text: without its padding it isn't a sign and digits."""
     raw = _col(c)
-    return F.coalesce(raw.isNotNull() & (raw != "") & parse_int(raw).isNull(), F.lit(False))
+    return F.coalesce((raw != "") & ~strip_outer(raw).rlike(f"^{INT_TEXT}$"), F.lit(False))
 
 
 def parse_double(c: Column | str) -> Column:

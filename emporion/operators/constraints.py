@@ -19,8 +19,8 @@ VIOLATION_COLUMNS = ["table_name", "file_name", "line_no", "landed_at", "rule",
 def violations(raw: DataFrame, spec: EntitySpec) -> DataFrame:
     """Rows breaking the primary key (NULL/'' or repeated in the delivery) or a length limit.
 
-    Keys are compared as given. Rows with a NULL or empty key part are
-    reported as ``null_key`` and not compared for repeats.
+    Keys are compared as given, and NULL equals NULL, so a repeated key with an
+    empty part breaks both key rules.
     """
     keys = list(spec.primary_key)
     key_label = "+".join(keys)
@@ -31,9 +31,10 @@ def violations(raw: DataFrame, spec: EntitySpec) -> DataFrame:
                                            F.lit(key_label).alias("column_name"))
 
     group = ["file_name", "landed_at", *keys]
-    present = base.filter(~missing)
-    repeated = (present.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n"))
-    duplicate_key = present.join(repeated, group, "left_semi").select(
+    repeated = (base.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+                .select(*[F.col(c).alias(f"_{c}") for c in group]))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group])
+    duplicate_key = base.join(repeated, same, "left_semi").select(
         *LANDING_COLUMNS, F.lit("duplicate_key").alias("rule"), F.lit(key_label).alias("column_name"))
 
     too_long = base.select(*LANDING_COLUMNS, F.explode(F.array(*[

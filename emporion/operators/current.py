@@ -28,8 +28,8 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep the row of the latest delivery per key, then the highest line."""
-    return first_per_key(df, keys, [F.col("landed_at").desc(), F.col("line_no").desc()])
+    """Keep the row of the latest delivery per key, then the highest line, then the last file name."""
+    return first_per_key(df, keys, [F.col("landed_at").desc(), F.col("line_no").desc(), F.col("file_name").desc()])
 
 
 def current_rows(raw: DataFrame, keys: dict[str, Column]) -> DataFrame:

@@ -25,7 +25,7 @@ def _violations_sql(spec: EntitySpec) -> str:
         f"SELECT '{spec.landing}' AS table_name, file_name, line_no, landed_at, 'null_key' AS rule, '{label}' AS column_name "
         f"FROM {spec.landing} WHERE {missing}",
         f"SELECT '{spec.landing}', file_name, line_no, landed_at, 'duplicate_key', '{label}' FROM ("
-        f"SELECT *, count(*) OVER (PARTITION BY {group}) AS n FROM {spec.landing} WHERE NOT ({missing})) WHERE n > 1",
+        f"SELECT *, count(*) OVER (PARTITION BY {group}) AS n FROM {spec.landing}) WHERE n > 1",
         *lengths,
     ])
 
@@ -48,7 +48,7 @@ def _bad_sql(spec: EntitySpec) -> str:
     if spec.name != FEEDBACK.name:
         return "false"
     return ("coalesce(feedback_score IS NOT NULL AND feedback_score <> '' AND "
-            f"{int_sql('feedback_score')} IS NULL, false)")
+            f"NOT regexp_full_match({strip_sql('feedback_score')}, '[+-]?[0-9]+'), false)")
 
 
 def _counts_sql(spec: EntitySpec) -> str:
@@ -56,9 +56,10 @@ def _counts_sql(spec: EntitySpec) -> str:
     return f"""SELECT '{spec.landing}' AS table_name, file_name, landed_at, skipped, failed AND NOT skipped AS failed, read,
        CAST(CASE WHEN skipped OR failed THEN 0 ELSE keys END AS BIGINT) AS promoted,
        CAST(CASE WHEN skipped OR failed THEN 0 ELSE read - keys END AS BIGINT) AS archived
-FROM (SELECT file_name, landed_at, landed_at <> min(landed_at) OVER (PARTITION BY file_name) AS skipped,
-             bool_or({_bad_sql(spec)}) AS failed, CAST(count(*) AS BIGINT) AS read, count(DISTINCT {key}) AS keys
-      FROM {spec.landing} GROUP BY file_name, landed_at)"""
+FROM (SELECT *, coalesce(landed_at > min(landed_at) FILTER (WHERE NOT failed) OVER (PARTITION BY file_name), false) AS skipped
+      FROM (SELECT file_name, landed_at, bool_or({_bad_sql(spec)}) AS failed, CAST(count(*) AS BIGINT) AS read,
+                   count(DISTINCT {key}) AS keys
+            FROM {spec.landing} GROUP BY file_name, landed_at))"""
 
 
 LOAD_COUNTS_SQL = _union([_counts_sql(s) for s in COMMERCE])

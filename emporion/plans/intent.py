@@ -207,13 +207,14 @@ def rbf_svm(prepared: Prepared, c: float = 0.025, count: int = 300, seed: int =
     # The lifted training rows are reused by every solver pass: materialise them once.
     lifted = lift(train).select("y", "rff").checkpoint()
     n = lifted.count()
-    svm = LinearSVC(featuresCol="rff", labelCol="y", regParam=1.0 / (c * n), maxIter=100).fit(lifted)
+    svm = LinearSVC(featuresCol="rff", labelCol="y", regParam=1.0 / (c * n), maxIter=100, standardization=False).fit(lifted)
     margin = vector_to_array("rawPrediction")[1]
     calib_in = svm.transform(lifted).select("y", array_to_vector(F.array(margin)).alias("margin")).checkpoint()
     platt = LogisticRegression(featuresCol="margin", labelCol="y", regParam=0.0).fit(calib_in)
     scored = svm.transform(lift(prepared.test)).withColumn("margin", array_to_vector(F.array(margin)))
     calibrated = platt.setPredictionCol("calibrated").setProbabilityCol("platt").setRawPredictionCol("raw2").transform(scored)
-    return _predictions(calibrated, vector_to_array("platt")[1])
+    # Few buyers against a weak penalty leave every margin negative, so the calibrated class decides.
+    return _predictions(calibrated.withColumn("prediction", F.col("calibrated")), vector_to_array("platt")[1])
 
 
 def fit_predict(prepared: Prepared, name: str) -> DataFrame:

@@ -100,14 +100,13 @@ def value_counts(sessions: DataFrame) -> DataFrame:
 
 
 def by_class(sessions: DataFrame) -> DataFrame:
-    """Distribution of every numeric measure within each ``Revenue`` text."""
-    long = _long(sessions.withColumnRenamed(LABEL, "revenue"), NUMERIC, ["revenue"]).filter(
-        F.col("value").isNotNull())
+    """Distribution of every numeric measure within each ``Revenue`` text, also where no session has a value."""
+    long = _long(sessions.withColumnRenamed(LABEL, "revenue"), NUMERIC, ["revenue"])
     agg = long.groupBy("column_name", "revenue").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.min("value").alias("min"),
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.min("value").alias("min"),
         F.max("value").alias("max"))
     q = exact_quantiles(long, ["column_name", "revenue"], QUARTILES, ["q25", "q50", "q75"])
-    return agg.join(q, [agg["column_name"] == q["column_name"], agg["revenue"].eqNullSafe(q["revenue"])]).select(
+    return agg.join(q, [agg["column_name"] == q["column_name"], agg["revenue"].eqNullSafe(q["revenue"])], "left").select(
         agg["column_name"], agg["revenue"], "count", "mean", "min", "q25", "q50", "q75", "max")
 
 

@@ -69,10 +69,10 @@ VALUE_COUNTS_SQL = _with(_union(
     for c in CATEGORICAL))
 
 BY_CLASS_SQL = _with(_union(
-    f"SELECT '{c}' AS column_name, \"Revenue\" AS revenue, count(*) AS count, avg(CAST({_q(c)} AS DOUBLE)) AS mean, "
+    f"SELECT '{c}' AS column_name, \"Revenue\" AS revenue, count({_q(c)}) AS count, avg(CAST({_q(c)} AS DOUBLE)) AS mean, "
     f"min(CAST({_q(c)} AS DOUBLE)) AS min, quantile_cont(CAST({_q(c)} AS DOUBLE), 0.25) AS q25, "
     f"quantile_cont(CAST({_q(c)} AS DOUBLE), 0.5) AS q50, quantile_cont(CAST({_q(c)} AS DOUBLE), 0.75) AS q75, "
-    f"max(CAST({_q(c)} AS DOUBLE)) AS max FROM distinct_sessions WHERE {_q(c)} IS NOT NULL GROUP BY 2"
+    f"max(CAST({_q(c)} AS DOUBLE)) AS max FROM distinct_sessions GROUP BY 2"
     for c in NUMERIC))
 
 

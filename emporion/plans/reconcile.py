@@ -13,14 +13,14 @@ AMOUNT = "decimal(20,2)"
 
 
 def _totals(rows: DataFrame, amounts: list[str], name: str) -> DataFrame:
-    """Per order the summed amounts, each rounded to cents; NULL if one of them is unreadable."""
+    """Per order the summed amounts, each rounded to cents; NULL if one is unreadable or has more than 18 digits before the point."""
     cents = []
     for amount in amounts:
         value = parse_double(amount)
-        cents.append(F.when(F.abs(value) < float("inf"), value).cast(AMOUNT))
+        cents.append(F.when(F.abs(value) < float("inf"), value).try_cast(AMOUNT))
     whole = sum(cents[1:], cents[0])  # NULL if a part is
     return rows.groupBy("orderid").agg(
-        F.when(F.count(whole) == F.count(F.lit(1)), F.sum(whole)).cast(AMOUNT).alias(name),
+        F.when(F.count(whole) == F.count(F.lit(1)), F.sum(whole)).try_cast(AMOUNT).alias(name),
         F.lit(True).alias(f"has_{name}"))
 
 
@@ -36,7 +36,7 @@ def reconcile_payments(src: Sources) -> DataFrame:
     difference = F.col("paid_total") - F.col("items_total")
     return both.select(
         "orderid", F.coalesce("known", F.lit(False)).alias("has_order"), "items_total", "paid_total",
-        difference.cast(AMOUNT).alias("difference"),
+        difference.try_cast(AMOUNT).alias("difference"),
         F.when(F.col("has_items_total").isNull(), "no_items").when(F.col("has_paid_total").isNull(), "no_payments")
         .when(difference.isNull(), "unreadable").when(difference == 0, "balanced")
         .when(difference < 0, "underpaid").otherwise("overpaid").alias("status"))

@@ -147,8 +147,7 @@ def v_routes_delay(wh: Warehouse) -> DataFrame:
         round_ratio(F.sum("delay_sum"), F.sum("items")).alias("avg_delay_days"),
         F.count_if("late").alias("late_orders"),
         F.count(F.lit(1)).alias("total_orders"),
-    ).filter(F.col("total_orders") > 0)
-        .orderBy(F.col("avg_delay_days").desc(), "origin_state", "dest_state"))
+    ).orderBy(F.col("avg_delay_days").desc(), "origin_state", "dest_state"))
 
 
 def late_deliveries_by_seller(wh: Warehouse) -> DataFrame:

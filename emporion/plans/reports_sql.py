@@ -92,7 +92,7 @@ SELECT s.sellerstate AS origin_state, u.userstate AS dest_state,
 FROM fact_sales f JOIN dim_orders o ON f.orderid = o.orderid
 JOIN dim_users u ON f.userid = u.userid JOIN dim_sellers s ON f.sellerid = s.sellerid
 WHERE o.delivereddate IS NOT NULL AND o.estimatedtimedelivery IS NOT NULL
-GROUP BY 1, 2 HAVING count(DISTINCT f.orderid) > 0
+GROUP BY 1, 2
 ORDER BY avg_delay_days DESC, origin_state NULLS FIRST, dest_state NULLS FIRST""")
 
 LATE_ORDERS_SQL = warehouse_select("""

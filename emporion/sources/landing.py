@@ -33,7 +33,7 @@ def first_landings(raw: DataFrame) -> DataFrame:
     return raw.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
 
 
-# Repeated deliveries up to this number are held as a local list, which Spark broadcasts.
+# Repeated deliveries up to this number are held as a local list and broadcast.
 LISTED_REDELIVERIES = 50_000
 
 
@@ -46,7 +46,7 @@ def redeliveries(raw: DataFrame) -> DataFrame:
     first = first_landings(raw).select("file_name", F.col("landed_at").alias("_first"))
     later = (deliveries(raw).join(first, "file_name").where("landed_at > _first").select("file_name", "landed_at"))
     listed = later.limit(LISTED_REDELIVERIES + 1).collect()
-    return later if len(listed) > LISTED_REDELIVERIES else raw.sparkSession.createDataFrame(listed, later.schema)
+    return later if len(listed) > LISTED_REDELIVERIES else F.broadcast(raw.sparkSession.createDataFrame(listed, later.schema))
 
 
 def without_redeliveries(raw: DataFrame) -> DataFrame:
