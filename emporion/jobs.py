@@ -9,6 +9,8 @@ in a fresh folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +18,13 @@ from pyspark.sql import functions as F
 import os
 
 from emporion.context import prepare_session, run_folder, shared_root
-from emporion.plans import api_direct, audit, cleaning, intent, loads, profile, reconcile, refresh, reports, sessions, staging_rules
+from emporion.plans import (
+    api_direct, audit, cleaning, customers, history, intent, loads, profile, quality, reconcile, refresh, reports, sessions, staging_rules, tables,
+)
 from emporion.plans.warehouse import Sources, Warehouse
 from emporion.sources import api
-from emporion.sources.landing import read_table
-from emporion.sources.store import TableStore
+from emporion.sources.landing import landed_before, read_table
+from emporion.sources.store import TableStore, read_parts
 from emporion.specs import LANDING_COLUMNS, COMMERCE, FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, USERS
 
 # Spark SQL texts, one per warehouse table, used by the SQL-driven refresh.
@@ -122,9 +126,27 @@ def reconcile_payments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_history(spark: SparkSession, base: str) -> DataFrame:
-    """Record the outcome of every delivery, then sum it up by table and day."""
+    """Run the seven file loads, then sum up the outcomes they have on record by table and day."""
     store = _store(spark, "load_history")
-    return audit.load_history(audit.record_load_counts(load_counts(spark, base), store))
+    for spec in COMMERCE:
+        loads.continue_files(read_table(spark, base, spec.landing), spec, store)
+    return audit.load_history(store.table(audit.HISTORY))
+
+
+def bought_together(spark: SparkSession, base: str) -> DataFrame:
+    return customers.bought_together(warehouse_of(spark, base).sold_items)
+
+
+def customer_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    return customers.customer_cohorts(warehouse_of(spark, base))
+
+
+def customer_address_history(spark: SparkSession, base: str) -> DataFrame:
+    return history.address_history(_landing(spark, base, USERS.landing))
+
+
+def redelivery_changes(spark: SparkSession, base: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, [history.redelivery_changes(_landing(spark, base, s.landing), s) for s in COMMERCE])
 
 
 def v_late_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -270,6 +292,43 @@ def load_feedback_files(spark: SparkSession, base: str) -> DataFrame:
     return _file_load(spark, base, FEEDBACK)
 
 
+def continue_file_loads(spark: SparkSession, base: str, until: tuple[str | None, ...] = ("2017-07-01", "2018-01-01", None, None)) -> DataFrame:
+    """Catch up on landed deliveries in several runs over the same tables.
+
+    Each run is given what had landed before its date (None: everything) and
+    loads what is new. One row per run and table: deliveries handled by outcome,
+    and the rows of its final and archive tables.
+    """
+    store, found = _store(spark, "continue_file_loads"), []
+    for run, end in enumerate(until, 1):
+        for spec in COMMERCE:
+            raw = read_table(spark, base, spec.landing)
+            result = loads.continue_files(landed_before(raw, end), spec, store)
+            counts = result.counts.agg(F.count_if(~F.col("skipped") & ~F.col("failed")), F.count_if("skipped"), F.count_if("failed")).first()
+            found.append((run, spec.landing, *counts, result.final.count(), result.archive.count()))
+    return spark.createDataFrame(
+        found, "run int, table_name string, loaded bigint, skipped bigint, failed bigint, final_rows bigint, archive_rows bigint")
+
+
+def sink_create(spark: SparkSession, base: str) -> DataFrame:
+    """Declare all tables, fill them by the loads and a refresh, and describe them; declaring them again changes nothing."""
+    store = _store(spark, "sink_create")
+    tables.create_tables(store)
+    for spec in COMMERCE:
+        loads.continue_files(read_table(spark, base, spec.landing), spec, store)
+    loads.load_sessions(read_table(spark, base, "web_sessions"), store)
+    refresh.warehouse_refresh(Sources.read(spark, base), store)
+    tables.create_tables(store)
+    return tables.describe_tables(store)
+
+
+def src_table(spark: SparkSession, base: str) -> DataFrame:
+    """Read the stored sessions in ten ranges of related product pages and sum up each."""
+    store = _store(spark, "src_table")
+    loads.load_sessions(read_table(spark, base, "web_sessions"), store)
+    return tables.part_summary(read_parts(store.table("sessions_final"), "ProductRelated", 0, 100, 10), "ProductRelated", 10)
+
+
 def load_sessions(spark: SparkSession, base: str) -> DataFrame:
     store = _store(spark, "load_sessions")
     return loads.load_sessions(read_table(spark, base, "web_sessions"), store).final
@@ -299,6 +358,21 @@ def warehouse_refresh(spark: SparkSession, base: str) -> DataFrame:
     return refresh.warehouse_refresh(Sources.read(spark, base), store)
 
 
+def warehouse_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh the warehouse whatever its keys are like, then report their violations."""
+    store = _store(spark, "warehouse_quality")
+    refresh.warehouse_refresh(Sources.read(spark, base), store, checked=False)
+    return quality.warehouse_quality(store)
+
+
+def warehouse_versions(spark: SparkSession, base: str, until: tuple[str | None, ...] = ("2017-07-01", "2018-01-01", None)) -> DataFrame:
+    """Refresh the warehouse from what had landed before each date (None: everything) and report what each version changed."""
+    store, src = _store(spark, "warehouse_versions"), Sources.read(spark, base)
+    for end in until:
+        refresh.warehouse_refresh(Sources(**{name: landed_before(raw, end) for name, raw in vars(src).items()}), store)
+    return quality.version_changes(store)
+
+
 def warehouse_from_sql(spark: SparkSession, base: str) -> DataFrame:
     """The SQL-driven refresh with the package's own table texts."""
     store = _store(spark, "warehouse_from_sql")

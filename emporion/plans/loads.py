@@ -11,22 +11,28 @@ A ledger lists every line that was loaded. It is written last, so a stopped
 load can be run again: archive and final skip rows they already hold, and a
 rerun of a finished load finds its lines in the ledger and adds nothing. As the
 ledger knows lines, not just file names, a delivery may also arrive in parts.
+
+``continue_files`` keeps the tables up to date over many runs: it also records
+the outcome of every delivery, failed ones included, and leaves out deliveries
+on record.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emporion.functions.hashing import content_hash, key_hash, key_part
 from emporion.functions.parse import strict_int_error, strip_outer
 from emporion.operators.current import first_per_key
+from emporion.plans.audit import HISTORY, record_load_counts
 from emporion.plans.sessions import SESSION_COLUMNS, hashed_sessions
 from emporion.sources.landing import typed_columns
 from emporion.sources.store import TableStore
-from emporion.specs import FEEDBACK, SPARK_TYPES, EntitySpec
+from emporion.specs import FEEDBACK, SESSIONS, SPARK_TYPES, EntitySpec
 
 AUDIT = ["md5_hash", "dv_load_timestamp", "event_id"]
 
@@ -85,6 +91,18 @@ def _typed_run_rows(raw: DataFrame, spec: EntitySpec, opts: FileLoadOptions) ->
     })
 
 
+def landing_schema(spec: EntitySpec) -> str:
+    return ", ".join(f"{c} string" for c in spec.names) + ", file_name string, line_no int, landed_at timestamp_ntz"
+
+
+def load_schemas(spark: SparkSession, spec: EntitySpec) -> dict[str, StructType]:
+    """The columns of the staging, final and archive tables that ``load_files`` fills."""
+    empty = spark.createDataFrame([], landing_schema(spec))
+    rows = _typed_run_rows(empty, spec, OPTIONS.get(spec.name, FileLoadOptions()))
+    return {f"{spec.name}_staging": rows.withColumn("promote", F.lit(True)).schema,
+            f"{spec.name}_final": rows.select(*spec.names, *AUDIT).schema, f"{spec.name}_archive": rows.schema}
+
+
 def load_files(raw: DataFrame, spec: EntitySpec, store: TableStore) -> LoadResult:
     """Load every new delivery of ``raw`` into ``store``'s tables for ``spec``."""
     opts = OPTIONS.get(spec.name, FileLoadOptions())
@@ -92,7 +110,7 @@ def load_files(raw: DataFrame, spec: EntitySpec, store: TableStore) -> LoadResul
     final = store.read_or_empty(final_name, _final_schema(spec))
 
     ledger_name = f"{spec.name}_ledger"
-    ledger = store.read_or_empty(ledger_name, "file_name string, landed_at timestamp_ntz, line_no int, md5_hash string")
+    ledger = store.read_or_empty(ledger_name, "file_name string, landed_at timestamp_ntz, line_no int, md5_hash string, promote boolean")
 
     # A file name belongs to the delivery that was loaded first; a failed delivery (invalid
     # strict int) loads nothing, so a later delivery of the same name is still eligible.
@@ -111,7 +129,7 @@ def load_files(raw: DataFrame, spec: EntitySpec, store: TableStore) -> LoadResul
     staged = (mark_first(rows, "md5_hash", ["landed_at", "file_name", "line_no"])
               .join(known, F.col("md5_hash") == F.col("_known"), "left")
               .withColumn("promote", F.col("_first") & F.col("_known").isNull())
-              .drop("_first", "_known"))
+              .select(*rows.columns, "promote"))
     staged = store.write(staged, stage_name)
 
     archive_rows = staged.filter(~F.col("promote")).drop("promote")
@@ -119,26 +137,57 @@ def load_files(raw: DataFrame, spec: EntitySpec, store: TableStore) -> LoadResul
     if existing_archive is not None:
         archive_rows = archive_rows.join(
             existing_archive.select("event_id", "dv_load_timestamp", "line_no"),
-            ["event_id", "dv_load_timestamp", "line_no"], "left_anti")
-    archive_rows.write.mode("append").parquet(store.path(archive_name))
-
-    (staged.filter("promote").select(*spec.names, *AUDIT).join(final.select("md5_hash"), "md5_hash", "left_anti")
-     .select(*spec.names, *AUDIT).write.mode("append").parquet(store.path(final_name)))
-
-    counts = (per_delivery.join(
-        staged.groupBy("file_name", "landed_at").agg(F.count_if("promote").alias("promoted")),
-        ["file_name", "landed_at"], "left")
-        .join(staged.select("file_name", "landed_at").distinct().withColumn("_run", F.lit(True)), ["file_name", "landed_at"], "left")
-        .select(F.lit(spec.landing).alias("table_name"), "file_name", "landed_at",
-                (F.col("_run").isNull() & ~F.col("failed")).alias("skipped"), "failed", "read",
-                F.coalesce("promoted", F.lit(0)).cast("bigint").alias("promoted"),
-                F.when(F.col("_run").isNotNull(), F.col("read") - F.coalesce("promoted", F.lit(0)))
-                .otherwise(0).cast("bigint").alias("archived")))
+            ["event_id", "dv_load_timestamp", "line_no"], "left_anti").select(archive_rows.columns)
+    store.append(archive_rows, archive_name)
+
+    store.append(staged.filter("promote").select(*spec.names, *AUDIT).join(final.select("md5_hash"), "md5_hash", "left_anti")
+                 .select(*spec.names, *AUDIT), final_name)
+
+    # Lines of these deliveries that an earlier, cut-off run had finished count as well.
+    lines = ledger.join(per_delivery, ["file_name", "landed_at"], "left_semi").select("file_name", "landed_at", "promote")
+    done = lines.unionByName(staged.select("file_name", "landed_at", "promote")).groupBy("file_name", "landed_at").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("promote").alias("promoted"))
+    owner = F.coalesce("_owner", "_chosen")
+    skipped = F.coalesce((F.col("landed_at") > owner) | (~F.col("failed") & (F.col("landed_at") < owner)), F.lit(False))
+    counts = (per_delivery.join(owners, "file_name", "left")
+              .join(chosen.withColumnRenamed("landed_at", "_chosen"), "file_name", "left")
+              .join(done, ["file_name", "landed_at"], "left")
+              .select(F.lit(spec.landing).alias("table_name"), "file_name", "landed_at",
+                      skipped.alias("skipped"), (F.col("failed") & ~skipped).alias("failed"),
+                      F.coalesce("lines", "read").alias("read"), F.coalesce("promoted", F.lit(0)).cast("bigint").alias("promoted"),
+                      F.coalesce(F.col("lines") - F.col("promoted"), F.lit(0)).cast("bigint").alias("archived")))
     counts = store.write(counts, f"{spec.name}_load_counts")
-    staged.select("file_name", "landed_at", "line_no", "md5_hash").write.mode("append").parquet(store.path(ledger_name))
+    store.append(staged.select("file_name", "landed_at", "line_no", "md5_hash", "promote"), ledger_name)
     return LoadResult(store.read(final_name), store.read(archive_name), counts)
 
 
+def continue_files(raw: DataFrame, spec: EntitySpec, store: TableStore) -> LoadResult:
+    """Load the deliveries of ``raw`` that no earlier run handled; the result's counts list only those.
+
+    The outcome of each delivery is recorded last, so a delivery whose load was cut
+    off is loaded again, which adds what was missing. A failed delivery is on
+    record too and is not tried again.
+    """
+    history = store.read(HISTORY)
+    if history is not None:
+        handled = history.where(F.col("table_name") == spec.landing).select("file_name", "landed_at")
+        raw = raw.join(handled, ["file_name", "landed_at"], "left_anti")
+    result = load_files(raw, spec, store)
+    record_load_counts(result.counts, store)
+    return result
+
+
+def _session_rows(raw: DataFrame) -> DataFrame:
+    return hashed_sessions(raw).withColumns({"dv_load_timestamp": F.col("landed_at"), "event_id": F.col("file_name")})
+
+
+def session_schemas(spark: SparkSession) -> dict[str, StructType]:
+    """The columns of the staging, final and archive tables that ``load_sessions`` fills."""
+    rows = _session_rows(spark.createDataFrame([], landing_schema(SESSIONS)))
+    return {"sessions_staging": rows.withColumns({"promote": F.lit(True), "kept": F.lit(True)}).schema,
+            "sessions_final": rows.select(*SESSION_COLUMNS, *AUDIT).schema, "sessions_archive": rows.schema}
+
+
 def load_sessions(raw: DataFrame, store: TableStore) -> LoadResult:
     """Session snapshot load: one final row per distinct session, every extra copy archived.
 
@@ -147,8 +196,7 @@ def load_sessions(raw: DataFrame, store: TableStore) -> LoadResult:
     are not archived again, so a rerun adds no rows at all.
     """
     final_name, stage_name, archive_name = "sessions_final", "sessions_staging", "sessions_archive"
-    rows = hashed_sessions(raw).withColumns({
-        "dv_load_timestamp": F.col("landed_at"), "event_id": F.col("file_name")})
+    rows = _session_rows(raw)
     final = store.read("sessions_final")
     staged = mark_first(rows, "md5_hash", ["landed_at", "line_no", "file_name"])
     if final is not None:
@@ -159,14 +207,14 @@ def load_sessions(raw: DataFrame, store: TableStore) -> LoadResult:
         }).drop("_known", "_file", "_time")
     else:
         staged = staged.withColumns({"promote": F.col("_first"), "kept": F.lit(False)})
-    staged = store.write(staged.drop("_first"), stage_name)
+    staged = store.write(staged.select(*rows.columns, "promote", "kept"), stage_name)
     extra = staged.filter(~F.col("promote") & ~F.col("kept")).drop("promote", "kept")
     archived = store.read(archive_name)
     if archived is not None:
         place = ["event_id", "dv_load_timestamp", "line_no"]
         extra = extra.join(archived.select(place), place, "left_anti").select(extra.columns)
-    extra.write.mode("append").parquet(store.path(archive_name))
-    staged.filter("promote").select(*SESSION_COLUMNS, *AUDIT).write.mode("append").parquet(store.path(final_name))
+    store.append(extra, archive_name)
+    store.append(staged.filter("promote").select(*SESSION_COLUMNS, *AUDIT), final_name)
     counts = store.write(staged.groupBy("file_name", "landed_at").agg(
         F.count(F.lit(1)).alias("read"), F.count_if("promote").alias("promoted"),
         F.count_if(~F.col("promote") & ~F.col("kept")).alias("archived")), "sessions_load_counts")

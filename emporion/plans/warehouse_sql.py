@@ -65,7 +65,7 @@ def current_sql(table: str, keys: dict[str, str], alias: str) -> str:
     names = ", ".join(keys)
     return f"""{alias} AS (
   SELECT * EXCLUDE (_rank) FROM (
-    SELECT *, row_number() OVER (PARTITION BY {names} ORDER BY landed_at DESC, line_no DESC) AS _rank
+    SELECT *, row_number() OVER (PARTITION BY {names} ORDER BY landed_at DESC, line_no DESC, file_name DESC) AS _rank
     FROM (
       SELECT t.*, {key_cols} FROM {table} t
       WHERE t.landed_at = (SELECT min(u.landed_at) FROM {table} u WHERE u.file_name = t.file_name)

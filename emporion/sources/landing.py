@@ -23,6 +23,11 @@ def read_landing(spark: SparkSession, base: str, spec: EntitySpec) -> DataFrame:
     return read_table(spark, base, spec.landing)
 
 
+def landed_before(raw: DataFrame, end: str | None) -> DataFrame:
+    """Deliveries that landed before the date ``end``; all, if there is none."""
+    return raw if end is None else raw.where(F.col("landed_at") < F.lit(end).cast("timestamp_ntz"))
+
+
 def deliveries(raw: DataFrame) -> DataFrame:
     """One row per delivery with its row count (map-side combined, skew-safe)."""
     return raw.groupBy("file_name", "landed_at").agg(F.count(F.lit(1)).alias("rows"))
