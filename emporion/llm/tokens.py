@@ -15,7 +15,7 @@ from emporion.llm.words import gather_ragged, split_chunks, text_blocks
 
 # Distinct chunks in each of the two generations a Python worker remembers, about 60 MB each.
 REMEMBERED_CHUNKS = 300_000
-REMEMBERED_IDS = 300_000  # distinct chunks remembered with their token ids
+REMEMBERED_IDS = 450_000  # distinct chunks remembered with their token ids
 JOINED_CHUNKS = 200  # new chunks encoded as one text
 PART_BYTES = 2 << 20  # text encoded at once: the arrays this needs are many times its size
 
