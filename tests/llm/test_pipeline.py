@@ -26,3 +26,12 @@ def test_rows_are_judged_one_by_one(spark, tmp_path, monkeypatch):
     again = docs.unionByName(docs)
     got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, again, str(tmp_path)).collect()]
     assert len(got) == 4 and set(got) == want
+
+
+def test_rows_of_files_have_ids_of_their_own(spark, tmp_path):
+    spark.range(50).selectExpr("id % 3 AS doc_id", "'same' AS text").repartition(4).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    first, again = (sorted(map(tuple, corpus_pipeline.numbered(docs, f"{tmp_path}/{n}").collect())) for n in "ab")
+    assert first == again and len({r[2] for r in first}) == 50
+    repeated = corpus_pipeline.numbered(docs.crossJoin(spark.range(2)), f"{tmp_path}/c")
+    assert repeated.select(corpus_pipeline.ROW).distinct().count() == 100
