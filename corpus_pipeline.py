@@ -8,7 +8,8 @@ Each row is judged alone, also where its doc_id is null or repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporion.llm.exact_dedup import exact_groups
@@ -19,12 +20,26 @@ from emporion.llm.tokens import read_text, tokenizer_file
 from emporion.llm.toxicity import toxicity
 
 
-ROW = "_row"
+ROW, FILE = "_row", "_file"
+FILE_ROWS = 1 << 40  # more than any file has
 
 
 def numbered(docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with an id of its own for each row, as doc_id may be null or repeated; written, so that the ids stay."""
-    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), folder, "numbered")
+    """``docs`` with an id of its own for each row, as doc_id may be null or repeated.
+
+    Rows read straight from files are numbered by file and place, which stay the same
+    whenever they are read. All others are written, so that their ids stay.
+    """
+    plain = docs._jdf.queryExecution().analyzed().children().isEmpty()  # a join may repeat a file's rows
+    try:
+        placed = docs.withColumns({FILE: F.col("_metadata.file_path"), ROW: F.col("_metadata.row_index")}) if plain else None
+    except AnalysisException:
+        placed = None
+    if placed is None:
+        return written(docs.withColumn(ROW, F.monotonically_increasing_id()), folder, "numbered")
+    number = F.row_number().over(Window.orderBy(FILE)).cast("long")  # one row per file
+    files = written(placed.select(FILE).distinct().withColumn("_number", number), folder, "files")
+    return placed.join(files, FILE).withColumn(ROW, F.col("_number") * FILE_ROWS + F.col(ROW)).drop(FILE, "_number")
 
 
 def without(docs: DataFrame, dropped: DataFrame, folder: str) -> DataFrame:
