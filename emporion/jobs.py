@@ -19,7 +19,8 @@ import os
 
 from emporion.context import prepare_session, run_folder, shared_root
 from emporion.plans import (
-    api_direct, audit, cleaning, customers, history, intent, loads, profile, quality, reconcile, refresh, reports, sessions, staging_rules, tables,
+    api_direct, audit, cleaning, customers, drift, history, intent, loads, profile, quality, reconcile, refresh, reports, retraining, sessions,
+    staging_rules, tables,
 )
 from emporion.plans.warehouse import Sources, Warehouse
 from emporion.sources import api
@@ -429,6 +430,10 @@ def profile_histogram(spark: SparkSession, base: str) -> DataFrame:
     return profile.histogram(_sessions(spark, base))
 
 
+def profile_density(spark: SparkSession, base: str) -> DataFrame:
+    return profile.density(_sessions(spark, base))
+
+
 def profile_pairs(spark: SparkSession, base: str) -> DataFrame:
     return profile.pairs(_sessions(spark, base))
 
@@ -555,3 +560,17 @@ def ml_score(spark: SparkSession, base: str) -> DataFrame:
     _, path = _stored_model(spark, base, "ml_score")
     model = PipelineModel.load(path)
     return intent.score_requests(model, read_table(spark, base, "score_requests"))
+
+
+def retrain_intent_model(spark: SparkSession, base: str, learned: str = "2018-01-01", renewed: str = "2018-07-01") -> DataFrame:
+    """Store a model of the sessions before ``learned``; replace it if one of those before ``renewed`` is better."""
+    prepare_session(spark)
+    return retraining.retrain(
+        sessions.read_sessions(spark, base), read_table(spark, base, "score_requests"), _store(spark, "retrain_intent_model"), learned, renewed)
+
+
+def feature_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far the prediction requests have moved from the sessions, per model input."""
+    shared_root(spark)
+    asked = intent.request_sessions(read_table(spark, base, "score_requests")).where("valid")
+    return drift.feature_drift(_sessions(spark, base), asked)

@@ -41,3 +41,26 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str, partitions: int
         .withColumn(id_col, (F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
         .drop("_part", "_pos", "_offset")
     )
+
+
+def running_totals(df: DataFrame, group: str, order: str, sums: dict[str, str], partitions: int | None = None) -> DataFrame:
+    """Add the sums of columns over all rows of the same ``group`` up to and including the row, by ascending ``order``.
+
+    ``sums`` maps new columns to the columns they add up. (group, order) must be
+    unique and without NULLs. Rows are ranged over tasks as in ``number_rows``, so
+    one group may hold most of them. Requires a checkpoint directory.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(n, group, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy(group, "_part").agg(*[F.sum(c).alias(f"_{new}") for new, c in sums.items()])
+        .select(group, "_part", *[F.coalesce(F.sum(f"_{new}").over(before), F.lit(0)).alias(f"_{new}") for new in sums])
+    )
+    inside = Window.partitionBy(group, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    # One row per group and partition: a bounded table, as groups are few.
+    return (
+        placed.join(F.broadcast(offsets), [group, "_part"])
+        .withColumns({new: F.sum(c).over(inside) + F.col(f"_{new}") for new, c in sums.items()})
+        .drop("_part", *[f"_{new}" for new in sums])
+    )

@@ -72,20 +72,20 @@ def stratified_split(sessions: DataFrame, seed: int = SEED, test_share: float =
             .drop("_rank", "_start", "_test", "_draw"))
 
 
-def _finite(column: str) -> str:
+def finite(column: str) -> str:
     """SQL for a measure as a double; NaN and infinities count as missing."""
     return f"CASE WHEN abs(CAST(`{column}` AS DOUBLE)) < double('Infinity') THEN CAST(`{column}` AS DOUBLE) END"
 
 
 def scaling_statement(train: DataFrame, fill_null: bool) -> str:
     """SQL that z-scores the retained measures with training mean and population std."""
-    row = train.agg(*[F.avg(F.expr(_finite(c))).alias(f"m{i}") for i, c in enumerate(RETAINED)],
-                    *[F.stddev_pop(F.expr(_finite(c))).alias(f"s{i}") for i, c in enumerate(RETAINED)]).first()
+    row = train.agg(*[F.avg(F.expr(finite(c))).alias(f"m{i}") for i, c in enumerate(RETAINED)],
+                    *[F.stddev_pop(F.expr(finite(c))).alias(f"s{i}") for i, c in enumerate(RETAINED)]).first()
     exprs = []
     for i, c in enumerate(RETAINED):
         mean = row[f"m{i}"] if row[f"m{i}"] is not None else 0.0
         std = row[f"s{i}"] if row[f"s{i}"] not in (None, 0.0) else 1.0
-        z = f"({_finite(c)} - {mean!r}) / {std!r}"
+        z = f"({finite(c)} - {mean!r}) / {std!r}"
         exprs.append(f"coalesce({z}, 0.0) AS `{c}{Z}`" if fill_null else f"{z} AS `{c}{Z}`")
     codes = [f"CAST(`{c}` AS STRING) AS `{c}{CODE}`" for c in CATEGORICAL]
     return f"SELECT *, {', '.join(exprs + codes)} FROM __THIS__"

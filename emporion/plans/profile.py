@@ -11,11 +11,13 @@ column's values in one task; ``approx_quartiles`` is the cheaper sketch.
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporion.functions.parse import strip_outer
 from emporion.operators.quantiles import exact_quantiles
 from emporion.plans.sessions import CATEGORICAL, LABEL, NUMERIC, RETAINED, SESSION_COLUMNS
 from emporion.specs import DOUBLE, INT, SESSIONS, SPARK_TYPES, TEXT
@@ -147,6 +149,47 @@ def histogram(sessions: DataFrame) -> DataFrame:
             .select("column_name", "bin", "lo", "hi", F.coalesce("count", F.lit(0)).alias("count")))
 
 
+CURVE_POINTS = 100
+BINS_PER_BANDWIDTH = 128  # a bin's values then count as their mean with a relative error of (u² + 1) / 130,000, u bandwidths away
+
+
+def density(sessions: DataFrame) -> DataFrame:
+    """Gaussian density curves of every numeric measure, over all sessions and per purchase label.
+
+    Each curve has 100 points from the measure's smallest to its largest value.
+    Its bandwidth is the sample deviation times n^(-1/5); with fewer than two
+    different values, bandwidth and density are NULL. Values are first counted in
+    bins far narrower than the bandwidth, so work at the points does not grow with
+    the number of sessions. NaN and infinities count as missing.
+    """
+    label = F.lower(strip_outer(F.col(LABEL)))
+    groups = F.when(label.isin("true", "false"), F.array(F.lit("all"), label)).otherwise(F.array(F.lit("all")))
+    values = (_long(sessions.withColumn("groups", groups), NUMERIC, ["groups"])
+              .where(F.abs("value") < float("inf")).select("column_name", F.explode("groups").alias("revenue"), "value"))
+    found = {(r.column_name, r.revenue): r for r in values.groupBy("column_name", "revenue").agg(
+        F.count("value").alias("n"), F.stddev_samp("value").alias("sd"), F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
+    curves = []  # at most three for each measure
+    for c in [c for c in NUMERIC if (c, "all") in found]:
+        span = found[c, "all"]
+        for group in ("all", "true", "false"):
+            own = found.get((c, group))
+            width = own.sd * own.n ** -0.2 if own and own.lo < own.hi else None
+            curves.append((c, group, span.lo, span.hi, own.n if own else 0, width))
+    curves = F.broadcast(sessions.sparkSession.createDataFrame(
+        curves, "column_name string, revenue string, lo double, hi double, count bigint, bandwidth double"))
+    place = F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("point") / (CURVE_POINTS - 1)
+    points = curves.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(CURVE_POINTS - 1)))).withColumn("x", place)
+    bins = (values.join(curves.where("bandwidth IS NOT NULL"), ["column_name", "revenue"])
+            .groupBy("column_name", "revenue", F.floor((F.col("value") - F.col("lo")) / F.col("bandwidth") * BINS_PER_BANDWIDTH).alias("bin"))
+            .agg(F.count("value").alias("held"), F.avg("value").alias("centre")))
+    away = (F.col("x") - F.col("centre")) / F.col("bandwidth")
+    heights = (bins.join(F.broadcast(points), ["column_name", "revenue"]).groupBy("column_name", "revenue", "point")
+               .agg(F.sum(F.col("held") * F.exp(-away * away / 2)).alias("height")))
+    return points.join(heights, ["column_name", "revenue", "point"], "left").select(
+        "column_name", "revenue", "point", "x", "count", "bandwidth",
+        (F.col("height") / (F.col("count") * F.col("bandwidth") * math.sqrt(2 * math.pi))).alias("density"))
+
+
 def pairs(sessions: DataFrame) -> DataFrame:
     """Joint 10x10 bin counts of every pair of numeric measures (non-empty cells)."""
     ranges = _ranges(sessions, NUMERIC)

@@ -46,3 +46,28 @@ def test_columns_without_values_keep_their_row(spark):
     assert sorted(box) == sorted(RETAINED)
     assert box[RETAINED[0]].median == 2.5 and box[RETAINED[1]].median is None and box[RETAINED[1]].whisker_low is None
     assert {r.column_name: r.outliers for r in profile.outliers(df).collect()} == {c: int(c == RETAINED[0]) for c in RETAINED}
+
+
+def test_density_curves_equal_the_direct_sum_of_kernels(spark):
+    import numpy as np
+
+    from emporion.plans.sessions import NUMERIC
+
+    # Made-up sessions: a long-tailed measure, a constant one, and labels with odd spelling.
+    rng = np.random.default_rng(5)
+    values = np.append(rng.lognormal(size=499).round(3), 900.0)
+    labels = [[" TRUE", "false", None, "maybe"][i % 4] for i in range(500)]
+    schema = ", ".join(f"`{c}` double" for c in NUMERIC) + ", Revenue string"
+    rows = [(float(v), 3.0, float("nan"), *[None] * (len(NUMERIC) - 3), r) for v, r in zip(values, labels)]
+    got = {}
+    for r in profile.density(spark.createDataFrame(rows, schema)).collect():
+        got.setdefault((r.column_name, r.revenue), {})[r.point] = r
+    assert set(got) == {(c, g) for c in NUMERIC[:2] for g in ("all", "true", "false")}
+    assert all(r.bandwidth is None and r.density is None and r.x == 3.0 for r in got[NUMERIC[1], "all"].values())
+    x = np.linspace(values.min(), values.max(), 100)
+    for group, held in (("all", values), ("true", values[0::4]), ("false", values[1::4])):
+        h = held.std(ddof=1) * len(held) ** -0.2
+        exact = np.exp(-(((x[:, None] - held) / h) ** 2) / 2).mean(axis=1) / (h * np.sqrt(2 * np.pi))
+        curve = [got[NUMERIC[0], group][i] for i in range(100)]
+        assert np.allclose([r.x for r in curve], x) and curve[0]["count"] == len(held)
+        assert np.abs(np.array([r.density for r in curve]) - exact).max() <= 0.001 * exact.max()
