@@ -186,27 +186,37 @@ def verified_links(members: DataFrame) -> DataFrame:
     return parts.mapInArrow(run, "a binary, b binary")
 
 
-def cells(groups: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Place the members of each group (node, label) in cells: one per pair of blocks of a large group."""
-    sizes = groups.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (
-        groups.join(sizes, "label").withColumn("own", own).withColumn("other", other)
-        .select(
-            "node", F.xxhash64("label", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
-            F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"))
-    )
+def dealt_cells(groups: DataFrame) -> DataFrame:
+    """Deal the members of each group (node, label, blocks) into one cell per block; larger groups twice, each time differently.
+
+    Classes that the first deal cut apart meet again in the second.
+    """
+    cell = lambda turn: F.xxhash64(F.lit(turn), "label", F.pmod(F.xxhash64(F.lit(turn), "node"), F.col("blocks")))
+    return groups.select("node", F.explode(F.when(F.col("blocks") > 1, F.array(cell(0), cell(1))).otherwise(F.array(cell(0)))).alias("cell"), F.lit(2).alias("side"))
 
 
-def near_classes(docs: DataFrame, folder: str, key: str, text: str) -> DataFrame:
+def remaining_cells(groups: DataFrame, classes: DataFrame, folder: str, block: int) -> DataFrame:
+    """Cells for the pairs of large groups that no deal compared: all members against those outside the group's largest class."""
+    large = groups.where("blocks > 1").select("node", F.col("label").alias("group"), "blocks")
+    known = written(large.join(classes, "node", "left").withColumn("label", F.coalesce("label", "node")), folder, "known")
+    largest = known.groupBy("group", "label").agg(F.count(F.lit(1)).alias("texts")).groupBy("group").agg(
+        F.max_by("label", F.struct("texts", "label")).alias("largest"), (F.sum("texts") - F.max("texts")).alias("outside")).where("outside > 0")
+    open_ = known.join(largest, "group").withColumn("parts", F.ceil(F.col("outside") / block).cast("int"))
+    place = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    every = open_.withColumns({"row": F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "column": place("blocks"), "side": F.lit(1)})
+    outside = open_.where("label <> largest").withColumns({"column": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "row": place("parts"), "side": F.lit(0)})
+    return every.unionByName(outside).select("node", F.xxhash64("group", "row", "column").alias("cell"), "side")
+
+
+def near_classes(docs: DataFrame, folder: str, key: str, text: str, block: int = BLOCK) -> DataFrame:
     """Assign every row to its class of near-duplicates; one row out per row in.
 
     Returns ``key``, ``class_id`` (the smallest key in the class) and
     ``class_size``. Null texts are empty; texts without words form one class.
     Pairs that only some bands propose are still compared whenever a chain of
-    proposals joins them, and groups of any size are compared in full, block by
-    block. Rows with null keys count; a class of such rows alone has a null id.
+    proposals joins them. A group of more than ``block`` texts is compared in
+    parts first; then only texts outside its largest class meet all others, so a
+    large group of copies takes work in proportion to its size. Rows with null keys count; a class of such rows alone has a null id.
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("node", F.unhex(F.md5("text")))
@@ -218,11 +228,17 @@ def near_classes(docs: DataFrame, folder: str, key: str, text: str) -> DataFrame
         folder, "leaders")
     proposed = keys.join(leaders, "band").select(F.col("node").alias("a"), F.col("leader").alias("b"))
     groups = components(proposed, folder, "proposed")
-    placed = written(groups.join(sketches.select("node", "registers"), "node"), folder, "groups")
+    sizes = groups.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    placed = written(groups.join(sizes, "label").join(sketches.select("node", "registers"), "node"), folder, "groups")
     # Of equal texts one row goes on, chosen before the texts move.
     texts = rows.select("node", "text").join(placed.select("node"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    members = cells(placed).join(placed.select("node", "registers"), "node").join(texts, "node").select("cell", "side", "node", "registers", "text")
-    classes = components(verified_links(members), folder, "similar")
+    marked = placed.select("node", "registers").join(texts, "node")
+    links = written(verified_links(dealt_cells(placed).join(marked, "node")), folder, "links")
+    classes = written(components(links, folder, "similar"), folder, "similar")
+    remaining = written(remaining_cells(placed, classes, folder, block), folder, "remaining")
+    if not remaining.isEmpty():
+        more = verified_links(remaining.join(marked, "node"))
+        classes = components(classes.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more), folder, "all-similar")
     labelled = written(
         rows.select("key", "node").join(classes, "node", "left").select("key", F.coalesce("label", "node").alias("label")), folder, "labelled")
     shared = written(

@@ -81,8 +81,7 @@ def test_signatures_estimate_weighted_similarity():
 
 
 @pytest.mark.parametrize("block", [4, 2048])
-def test_near_classes_match_all_pairs(spark, tmp_path, monkeypatch, block):
-    monkeypatch.setattr(near_dedup.cells, "__defaults__", (block,))
+def test_near_classes_match_all_pairs(spark, tmp_path, block):
     rng = np.random.default_rng(5)
     texts = []
     for topic in range(3):
@@ -95,7 +94,7 @@ def test_near_classes_match_all_pairs(spark, tmp_path, monkeypatch, block):
             texts.append(" ".join(copy))
     texts += [texts[0], None, "", "short one", "short  one", "lonely text of six words here"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r.class_id for r in near_dedup.near_classes(docs, str(tmp_path), "doc_id", "text").collect()}
+    got = {r.doc_id: r.class_id for r in near_dedup.near_classes(docs, str(tmp_path), "doc_id", "text", block).collect()}
     want = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
@@ -105,6 +104,15 @@ def test_near_classes_match_all_pairs(spark, tmp_path, monkeypatch, block):
     assert got == dict(enumerate(want))
 
 
+def test_large_groups_send_rows_in_proportion(spark, tmp_path):
+    groups = spark.range(1000).selectExpr("cast(cast(id AS string) AS binary) AS node", "cast('0' AS binary) AS label", "20 AS blocks")
+    assert near_dedup.dealt_cells(groups).count() == 2000
+    one = groups.select("node", "label")
+    assert near_dedup.remaining_cells(groups, one, str(tmp_path / "one"), 50).isEmpty()
+    but_three = one.where("cast(node AS string) NOT IN ('7', '8', '9')")
+    assert near_dedup.remaining_cells(groups, but_three, str(tmp_path / "three"), 50).count() == 1000 + 3 * 20
+
+
 def test_components_of_a_chain(spark, tmp_path):
     links = spark.createDataFrame([(i, i + 1) for i in range(60) if i != 30] + [(5, 5)], "a long, b long")
     labels = {r.node: r.label for r in components(links, str(tmp_path), "chain").collect()}
