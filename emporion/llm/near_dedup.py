@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ BANDS, ROWS = 25, 5  # a pair at 0.8 shares no band once in 20,000 cases
 REGISTERS = BANDS * ROWS
 SLACK = 0.15  # four standard deviations of the estimate from 125 registers
 SKETCH_BYTES = 1 << 20  # text sketched at once: small enough for the processor's cache
-BLOCK = 2048  # texts of a group compared in one task
+BLOCK = 1024  # texts of a group compared at once
+CELL_BYTES = 16 << 20  # their UTF-8 bytes on average; one longer text still goes whole
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -107,7 +109,7 @@ def signatures(owner: np.ndarray, values: np.ndarray, counts: np.ndarray, texts:
 
 
 def sketch(docs: DataFrame, text: str) -> DataFrame:
-    """Per row: ``node`` (digest of the text), ``bands`` (hashes) and ``registers`` (16 bits each)."""
+    """Per row: ``node`` (digest of the text), ``bands`` (hashes), ``registers`` (16 bits each) and ``size`` in bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,10 +125,11 @@ def sketch(docs: DataFrame, text: str) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(block) + 1) * BANDS, pa.int32()), pa.array(bands.reshape(-1).view(np.int64)))
                 low = marks.astype(np.uint16)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(block)), lists, pa.array([r.tobytes() for r in low], pa.binary())], ["node", "bands", "registers"])
+                    [batch.column(0).slice(at, len(block)), lists, pa.array([r.tobytes() for r in low], pa.binary()),
+                     pc.binary_length(block).cast(pa.int64())], ["node", "bands", "registers", "size"])
                 at += len(block)
 
-    return docs.select("node", text).mapInArrow(run, "node binary, bands array<long>, registers binary")
+    return docs.select("node", text).mapInArrow(run, "node binary, bands array<long>, registers binary, size long")
 
 
 def link_group(registers: np.ndarray, bags: list[np.ndarray], side: np.ndarray) -> np.ndarray:
@@ -195,13 +198,13 @@ def dealt_cells(groups: DataFrame) -> DataFrame:
     return groups.select("node", F.explode(F.when(F.col("blocks") > 1, F.array(cell(0), cell(1))).otherwise(F.array(cell(0)))).alias("cell"), F.lit(2).alias("side"))
 
 
-def remaining_cells(groups: DataFrame, classes: DataFrame, folder: str, block: int) -> DataFrame:
+def remaining_cells(groups: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
     """Cells for the pairs of large groups that no deal compared: all members against those outside the group's largest class."""
     large = groups.where("blocks > 1").select("node", F.col("label").alias("group"), "blocks")
     known = written(large.join(classes, "node", "left").withColumn("label", F.coalesce("label", "node")), folder, "known")
     largest = known.groupBy("group", "label").agg(F.count(F.lit(1)).alias("texts")).groupBy("group").agg(
-        F.max_by("label", F.struct("texts", "label")).alias("largest"), (F.sum("texts") - F.max("texts")).alias("outside")).where("outside > 0")
-    open_ = known.join(largest, "group").withColumn("parts", F.ceil(F.col("outside") / block).cast("int"))
+        F.max_by("label", F.struct("texts", "label")).alias("largest"), (1 - F.max("texts") / F.sum("texts")).alias("outside"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    open_ = known.join(largest, "group").withColumn("parts", F.ceil(F.col("outside") * F.col("blocks")).cast("int"))
     place = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
     every = open_.withColumns({"row": F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "column": place("blocks"), "side": F.lit(1)})
     outside = open_.where("label <> largest").withColumns({"column": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "row": place("parts"), "side": F.lit(0)})
@@ -228,14 +231,15 @@ def near_classes(docs: DataFrame, folder: str, key: str, text: str, block: int =
         folder, "leaders")
     proposed = keys.join(leaders, "band").select(F.col("node").alias("a"), F.col("leader").alias("b"))
     groups = components(proposed, folder, "proposed")
-    sizes = groups.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    placed = written(groups.join(sizes, "label").join(sketches.select("node", "registers"), "node"), folder, "groups")
+    members = written(groups.join(sketches.select("node", "registers", "size"), "node"), folder, "grouped")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / block, F.sum("size") / CELL_BYTES)).cast("int")
+    placed = written(members.join(members.groupBy("label").agg(blocks.alias("blocks")), "label"), folder, "groups")
     # Of equal texts one row goes on, chosen before the texts move.
     texts = rows.select("node", "text").join(placed.select("node"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     marked = placed.select("node", "registers").join(texts, "node")
     links = written(verified_links(dealt_cells(placed).join(marked, "node")), folder, "links")
     classes = written(components(links, folder, "similar"), folder, "similar")
-    remaining = written(remaining_cells(placed, classes, folder, block), folder, "remaining")
+    remaining = written(remaining_cells(placed, classes, folder), folder, "remaining")
     if not remaining.isEmpty():
         more = verified_links(remaining.join(marked, "node"))
         classes = components(classes.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more), folder, "all-similar")

@@ -108,9 +108,9 @@ def test_large_groups_send_rows_in_proportion(spark, tmp_path):
     groups = spark.range(1000).selectExpr("cast(cast(id AS string) AS binary) AS node", "cast('0' AS binary) AS label", "20 AS blocks")
     assert near_dedup.dealt_cells(groups).count() == 2000
     one = groups.select("node", "label")
-    assert near_dedup.remaining_cells(groups, one, str(tmp_path / "one"), 50).isEmpty()
+    assert near_dedup.remaining_cells(groups, one, str(tmp_path / "one")).isEmpty()
     but_three = one.where("cast(node AS string) NOT IN ('7', '8', '9')")
-    assert near_dedup.remaining_cells(groups, but_three, str(tmp_path / "three"), 50).count() == 1000 + 3 * 20
+    assert near_dedup.remaining_cells(groups, but_three, str(tmp_path / "three")).count() == 1000 + 3 * 20
 
 
 def test_components_of_a_chain(spark, tmp_path):
