@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from emporion.llm.components import components
 from emporion.llm.storage import new_folder, read_table, written
-from emporion.llm.words import gather_ragged, hash_words, mix, split_words, text_blocks
+from emporion.llm.words import gather_ragged, hash_words, mix, release_memory, split_words, text_blocks
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -128,6 +128,7 @@ def sketch(docs: DataFrame, text: str) -> DataFrame:
                     [batch.column(0).slice(at, len(block)), lists, pa.array([r.tobytes() for r in low], pa.binary()),
                      pc.binary_length(block).cast(pa.int64())], ["node", "bands", "registers", "size"])
                 at += len(block)
+            release_memory()
 
     return docs.select("node", text).mapInArrow(run, "node binary, bands array<long>, registers binary, size long")
 
@@ -184,6 +185,7 @@ def verified_links(members: DataFrame) -> DataFrame:
                 held.append(row)
         if held:
             yield links(held)
+        release_memory()
 
     parts = members.repartition("cell").sortWithinPartitions("cell", "node")
     return parts.mapInArrow(run, "a binary, b binary")

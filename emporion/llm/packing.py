@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from emporion.llm.storage import new_folder, read_table, written
 from emporion.llm.tokens import encoded_blocks, read_text, tokenizer_file
-from emporion.llm.words import gather_ragged
+from emporion.llm.words import gather_ragged, release_memory
 
 WINDOW = 1024
-BLOCK_BYTES = 4 << 20  # text encoded at once
+BLOCK_BYTES = 2 << 20  # text encoded at once
 SHARD_TOKENS = 1 << 20  # behind one index
 TOPIC_TERMS = 3  # by which documents are sorted
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75  # BM25's k1 and b
@@ -222,6 +222,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, key: str, text: str, en
         for keys, ids, bounds in encoded_blocks(batches, tokenizer_json, end_id, BLOCK_BYTES):
             raw, at = ids.astype(stored).tobytes(), (bounds * stored.itemsize).tolist()
             yield pa.RecordBatch.from_arrays([keys, pa.array([raw[a:b] for a, b in zip(at, at[1:])], pa.binary())], [key, "tokens"])
+            del ids, raw
+            release_memory()
 
     encoded = docs.select(key, text).mapInArrow(encode, f"`{key}` {kind}, tokens binary")
     encoded = written(encoded.withColumn("row", F.monotonically_increasing_id()), folder, "encoded")
@@ -245,6 +247,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, key: str, text: str, en
                 pa.array(np.diff(bounds)[doc]), pa.array(own + sequence), pa.array(offset),
             ], [key, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
             sequence += int(own.max()) + 1
+            del ids, raw
+            release_memory()
 
     marked = encoded.mapInArrow(mark, f"`{key}` {kind}, tokens binary, row long, " + ", ".join(f"{n} long" for n in names))
     # The row's number parts large groups of one topic.

@@ -10,6 +10,7 @@ dictionary encoding, which compares bytes, so no two texts are ever confused.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -44,6 +45,16 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa
             start = stop
 
 
+def release_memory() -> None:
+    """Give memory that Arrow and the C library hold for later use back to the system.
+
+    Python workers outlive their tasks, so what one stage holds is missing in the next.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it
+        trim(0)
+
+
 def text_bytes(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a large_string array and the offsets of its texts."""
     _, offsets, data = block.buffers()
