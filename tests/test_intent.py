@@ -38,6 +38,35 @@ def test_nearest_minority_matches_brute_force(spark):
         assert [got[i + 1][1], got[i + 1][2]] == [j + 1 for j in order]
 
 
+def test_many_copies_and_clusters_keep_exact_neighbours(spark):
+    shared_root(spark)
+    # Made-up feature vectors: a large group of copies, far clusters and points on a grid with many equal distances.
+    rng = np.random.default_rng(3)
+    points = np.concatenate([
+        np.tile([[0.5, 0.25, 0.0]], (400, 1)), rng.integers(0, 4, size=(300, 3)), 1000 + rng.normal(size=(200, 3)), rng.normal(size=(300, 3))])
+    points = points[rng.permutation(len(points))].astype(float)
+    df = spark.createDataFrame([(i + 1, p.tolist()) for i, p in enumerate(points)], "id long, features array<double>")
+    found = nearest_minority(df, k=2, band=16)
+    got = {(r.id, r.nbr_rank): r.nbr_id for r in found.collect()}
+    assert len(got) == found.count() == 2 * len(points)
+    for i, p in enumerate(points):
+        d = np.sqrt(np.cumsum((points - p) ** 2, axis=1)[:, -1])
+        d[i] = np.inf
+        assert [got[i + 1, 1], got[i + 1, 2]] == (np.lexsort((np.arange(len(d)), d))[:2] + 1).tolist()
+
+
+def test_neighbour_search_takes_no_more_jobs_for_more_rows(spark):
+    shared_root(spark)
+    context, rng, jobs = spark.sparkContext, np.random.default_rng(5), []
+    for n in (100, 1600):  # made-up vectors of many dimensions, in which hardly any pair is far apart
+        df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(rng.normal(size=(n, 24)))], "id long, features array<double>")
+        context.setJobGroup(f"neighbours-{n}", "neighbour search")
+        assert nearest_minority(df, k=2, band=8).count() == 2 * n
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"neighbours-{n}")))
+    context.setJobGroup("", "")
+    assert jobs[0] and jobs[1] <= jobs[0] + 4
+
+
 def test_report_follows_confusion_counts(spark):
     preds = spark.createDataFrame([(1, 1)] * 3 + [(1, 0)] * 1 + [(0, 1)] * 2 + [(0, 0)] * 4, "y int, prediction int")
     rows = {r.row_label: r for r in classification_report(preds).collect()}
