@@ -2,7 +2,7 @@ import datetime as dt
 import tempfile
 
 from emporion.context import shared_root
-from emporion.plans.loads import load_files, load_sessions
+from emporion.plans.loads import continue_files, load_files, load_sessions
 from emporion.sources.store import TableStore
 from emporion.specs import FEEDBACK, ORDERS, SESSIONS
 
@@ -82,3 +82,24 @@ def test_delivery_in_parts_loads_whole(spark):
         result = load_files(spark.createDataFrame(part, ORDER_COLS), ORDERS, store)
     assert sorted(r.order_id for r in result.final.collect()) == ["O1", "O2", "O3"]
     assert [r.line_no for r in result.archive.collect()] == [3]
+
+
+def test_large_deliveries_are_shuffled_once(spark):
+    shared_root(spark)
+    shuffles = {}
+
+    class Watched(TableStore):
+        def conform(self, df, name):
+            shuffles[name] = df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+            return super().conform(df, name)
+
+    store = Watched(spark, tempfile.mkdtemp(prefix="emporion-test-"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        for day in (3, 5):
+            continue_files(spark.createDataFrame([_order("O1", f"{day}.csv", 1, day), _order("O2", f"{day}.csv", 2, day)], ORDER_COLS), ORDERS, store)
+            # The rows themselves and the first line of each key; promoted rows are then appended where they are.
+            assert shuffles["orders_staging"] <= 2 and shuffles["orders_final"] == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert store.read("orders_final").count() == 4
