@@ -4,7 +4,7 @@ import numpy as np
 
 from emporion.context import shared_root
 from emporion.plans.sessions import CATEGORICAL, RETAINED
-from emporion.plans.intent import feature_pipeline, classification_report, nearest_minority, stratified_split
+from emporion.plans.intent import candidates, feature_pipeline, classification_report, nearest_minority, stratified_split
 
 
 def test_split_is_exact_per_class_and_stable(spark):
@@ -91,3 +91,8 @@ def test_unseen_and_missing_values_have_no_indicator(spark):
     assert got[0][months:months + 3].tolist() == [0, 1, 0]
     assert not got[1][months:months + 3].any() and not got[2][months:months + 3].any()
     assert not got[2][:len(RETAINED)].any()
+
+
+def test_deep_forest_keeps_nodes_with_the_rows(spark):
+    forest = candidates(1)["random_forest"]
+    assert forest.getCacheNodeIds() and (forest.getNumTrees(), forest.getMaxDepth()) == (100, 20)
