@@ -3,8 +3,11 @@ import datetime as dt
 import numpy as np
 
 from emporion.context import shared_root
+from emporion.plans import intent
 from emporion.plans.sessions import CATEGORICAL, RETAINED
-from emporion.plans.intent import candidates, feature_pipeline, classification_report, nearest_minority, stratified_split
+from emporion.plans.intent import (
+    candidates, feature_pipeline, classification_report, nearest_minority, spread, stratified_split,
+)
 
 
 def test_split_is_exact_per_class_and_stable(spark):
@@ -96,3 +99,17 @@ def test_unseen_and_missing_values_have_no_indicator(spark):
 def test_deep_forest_keeps_nodes_with_the_rows(spark):
     forest = candidates(1)["random_forest"]
     assert forest.getCacheNodeIds() and (forest.getNumTrees(), forest.getMaxDepth()) == (100, 20)
+
+
+def test_training_rows_are_spread_over_the_cores(spark):
+    rows = spark.range(0, 4000, 1, 37)
+    cores = spark.sparkContext.defaultParallelism
+    got = spread(rows, 4000, ["id"]).rdd.glom().map(lambda part: [r.id for r in part]).collect()
+    assert len(got) == cores and all(part == sorted(part) and len(part) > 2000 / cores for part in got)
+    assert sorted(i for part in got for i in part) == list(range(4000))
+    assert spread(rows, cores * intent.TASK_ROWS + 1, ["id"]).rdd.getNumPartitions() == 2 * cores
+
+
+def test_single_deep_tree_keeps_nodes_with_the_rows(spark):
+    tree = candidates(1)["decision_tree"]
+    assert tree.getCacheNodeIds() and tree.getMaxDepth() == 30
