@@ -1,4 +1,5 @@
 import datetime as dt
+import threading
 
 import numpy as np
 
@@ -6,7 +7,7 @@ from emporion.context import shared_root
 from emporion.plans import intent
 from emporion.plans.sessions import CATEGORICAL, RETAINED
 from emporion.plans.intent import (
-    candidates, feature_pipeline, classification_report, nearest_minority, spread, stratified_split,
+    candidates, compare_models, feature_pipeline, classification_report, nearest_minority, spread, stratified_split,
 )
 
 
@@ -110,6 +111,19 @@ def test_training_rows_are_spread_over_the_cores(spark):
     assert spread(rows, cores * intent.TASK_ROWS + 1, ["id"]).rdd.getNumPartitions() == 2 * cores
 
 
+def test_candidates_are_fitted_together(spark, monkeypatch):
+    predictions = spark.createDataFrame([(1, 1), (0, 0), (0, 1)], "y int, prediction int")
+    meeting = threading.Barrier(intent.FITS_AT_ONCE, timeout=60)
+
+    def fit(prepared, name):
+        meeting.wait()
+        return predictions
+
+    monkeypatch.setattr(intent, "fit_predict", fit)
+    got = compare_models(intent.Prepared(predictions, None)).collect()
+    assert [r.model for r in sorted(got, key=lambda r: r["rank"])] == sorted(candidates(1))
+
+
 def test_single_deep_tree_keeps_nodes_with_the_rows(spark):
     tree = candidates(1)["decision_tree"]
     assert tree.getCacheNodeIds() and tree.getMaxDepth() == 30
