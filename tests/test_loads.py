@@ -2,7 +2,8 @@ import datetime as dt
 import tempfile
 
 from emporion.context import shared_root
-from emporion.plans.loads import continue_files, load_files, load_sessions
+from emporion.plans import loads
+from emporion.plans.loads import continue_files, load_files, load_sessions, mark_first
 from emporion.sources.store import TableStore
 from emporion.specs import FEEDBACK, ORDERS, SESSIONS
 
@@ -103,3 +104,20 @@ def test_large_deliveries_are_shuffled_once(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert store.read("orders_final").count() == 4
+
+
+def test_rows_stay_in_place_while_few_keys_repeat(spark, monkeypatch):
+    # Made-up keys: k0 is on a third of all rows, k1 twice, the others once.
+    rows = spark.createDataFrame([("k0" if i % 3 == 0 else "k1" if i in (1, 2) else f"x{i}", -i) for i in range(300)], "key string, line int")
+    expected = {("k0", -297), ("k1", -2)} | {(f"x{i}", -i) for i in range(4, 300) if i % 3}
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for most, moved in ((2, False), (1, True)):
+            monkeypatch.setattr(loads, "LISTED_REPEATS", most)
+            marked = mark_first(rows, "key", ["line"])
+            assert ("SortMergeJoin" in marked._jdf.queryExecution().executedPlan().toString()) == moved
+            got = marked.collect()
+            assert len(got) == 300 and {(r.key, r.line) for r in got if r._first} == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
