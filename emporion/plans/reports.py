@@ -121,31 +121,39 @@ def _with_states(df: DataFrame, wh: Warehouse) -> DataFrame:
             .join(wh.dim_users.select("userid", F.col("userstate").alias("dest_state")), "userid"))
 
 
+ROUTE_DATES = ["orderdate", "delivereddate", "estimatedtimedelivery"]
+
+
+def _route_orders(wh: Warehouse) -> DataFrame:
+    """One row per route and order with its ``items``; the written copy, if the warehouse has one."""
+    if wh.dated_routes is not None:
+        return wh.dated_routes
+    return _with_states(_order_routes(wh), wh).groupBy("origin_state", "dest_state", "orderid").agg(F.sum("items").alias("items"))
+
+
+def dated_routes(wh: Warehouse) -> DataFrame:
+    """Route orders with the dates of their order: all that the route reports need.
+
+    Written once and shared, it spares each report the joins of all sold items.
+    """
+    if wh.dated_routes is not None:
+        return wh.dated_routes
+    return _route_orders(wh).join(wh.dim_orders.select("orderid", *ROUTE_DATES), "orderid", "left")
+
+
 def v_routes_traffic(wh: Warehouse) -> DataFrame:
     """Distinct orders per seller-state to customer-state route."""
-    routed = _with_states(_order_routes(wh), wh)
-    per_route_order = routed.select("origin_state", "dest_state", "orderid").distinct()
-    return (per_route_order.groupBy("origin_state", "dest_state").agg(F.count(F.lit(1)).alias("orders"))
+    return (_route_orders(wh).groupBy("origin_state", "dest_state").agg(F.count(F.lit(1)).alias("orders"))
             .orderBy(F.col("orders").desc(), "origin_state", "dest_state"))
 
 
 def v_routes_delay(wh: Warehouse) -> DataFrame:
     """Mean calendar-day delay over fact rows, late and total orders per route."""
-    dated = wh.dim_orders.filter(F.col("delivereddate").isNotNull() & F.col("estimatedtimedelivery").isNotNull())
-    routed = _with_states(_order_routes(wh), wh).join(
-        dated.select(
-            "orderid",
-            F.datediff(F.to_date("delivereddate"), F.to_date("estimatedtimedelivery")).alias("delay_days"),
-            (F.col("delivereddate") > F.col("estimatedtimedelivery")).alias("late"),
-        ), "orderid")
-    per_route_order = routed.groupBy("origin_state", "dest_state", "orderid").agg(
-        F.sum("items").alias("items"),
-        F.sum(F.col("items") * F.col("delay_days")).alias("delay_sum"),
-        F.max("late").alias("late"),
-    )
-    return (per_route_order.groupBy("origin_state", "dest_state").agg(
-        round_ratio(F.sum("delay_sum"), F.sum("items")).alias("avg_delay_days"),
-        F.count_if("late").alias("late_orders"),
+    dated = dated_routes(wh).filter(F.col("delivereddate").isNotNull() & F.col("estimatedtimedelivery").isNotNull())
+    delay_days = F.datediff(F.to_date("delivereddate"), F.to_date("estimatedtimedelivery"))
+    return (dated.groupBy("origin_state", "dest_state").agg(
+        round_ratio(F.sum(F.col("items") * delay_days), F.sum("items")).alias("avg_delay_days"),
+        F.count_if(F.col("delivereddate") > F.col("estimatedtimedelivery")).alias("late_orders"),
         F.count(F.lit(1)).alias("total_orders"),
     ).orderBy(F.col("avg_delay_days").desc(), "origin_state", "dest_state"))
 
@@ -193,15 +201,6 @@ def v_delay_feedback_corr(wh: Warehouse) -> DataFrame:
     return sums.select(pearson(*[F.col(c) for c in ("n", "sx", "sy", "sxy", "sxx", "syy")]).alias("corr"))
 
 
-def _shipping(wh: Warehouse, keys: list[str]) -> DataFrame:
-    dated = wh.dim_orders.filter(F.col("orderdate").isNotNull() & F.col("delivereddate").isNotNull()).select(
-        "orderid", whole_hours("orderdate", "delivereddate").alias("hours"))
-    return _with_states(_order_routes(wh), wh).join(dated, "orderid").groupBy(*keys).agg(
-        round_ratio(F.sum(F.col("items") * F.col("hours")), F.sum("items") * 24).alias("avg_ship_days"),
-        F.sum("items").alias("shipments"),
-    )
-
-
 def v_avg_shipping_time_by_state(wh: Warehouse) -> DataFrame:
     """Mean days from order to delivery over fact rows per customer state."""
     dated = wh.dim_orders.filter(F.col("orderdate").isNotNull() & F.col("delivereddate").isNotNull()).select(
@@ -217,7 +216,11 @@ def v_avg_shipping_time_by_state(wh: Warehouse) -> DataFrame:
 
 def v_avg_shipping_time_by_route(wh: Warehouse) -> DataFrame:
     """Mean days from order to delivery over fact rows per route."""
-    return (_shipping(wh, ["origin_state", "dest_state"])
+    dated = dated_routes(wh).filter(F.col("orderdate").isNotNull() & F.col("delivereddate").isNotNull())
+    hours = whole_hours("orderdate", "delivereddate")
+    return (dated.groupBy("origin_state", "dest_state").agg(
+                round_ratio(F.sum(F.col("items") * hours), F.sum("items") * 24).alias("avg_ship_days"),
+                F.sum("items").alias("shipments"))
             .orderBy(F.col("avg_ship_days").desc(), "origin_state", "dest_state"))
 
 
