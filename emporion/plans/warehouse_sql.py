@@ -8,7 +8,13 @@ assemble SQL text.
 
 from __future__ import annotations
 
-from emporion.functions.parse import INT_TEXT, PLAIN_NUMBER, SPECIAL_FLOAT, WHITESPACE_CLASS
+from emporion.functions.parse import INT_TEXT, PLAIN_NUMBER, SPECIAL_FLOAT
+
+# The characters that parsing strips, as a regular expression.
+WHITESPACE_CLASS = (
+    r"[\t\n\x0b\x0c\r \x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
 
 
 def strip_sql(x: str) -> str:

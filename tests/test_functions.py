@@ -45,6 +45,14 @@ def test_strip_outer_is_idempotent(spark):
     assert _one(spark, once, strip_outer) == once
 
 
+def test_strip_outer_takes_every_space_without_a_regular_expression(spark):
+    # Made-up text with each character that Python strips on both sides, and inside.
+    spaces = [chr(i) for i in range(0x3001) if chr(i).isspace()]
+    values = [f"{s}{s}a{s}b{s}" for s in spaces] + ["".join(spaces), "\u200bx\u200b", "\x00x", ""]
+    assert _one(spark, values, strip_outer) == [v.strip() for v in values]
+    assert "regexp" not in str(strip_outer("s"))
+
+
 def test_hash_vectors(spark):
     load = dt.datetime(2025, 1, 1)
     df = spark.createDataFrame([("O1", 1, load), ("O1", 0, load)], "k string, n int, t timestamp_ntz")
